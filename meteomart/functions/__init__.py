@@ -5,8 +5,8 @@ so they stay inside whole-stage code generation."""
 from meteomart.functions.aggs import decimal_mean
 from meteomart.functions.keys import surrogate_key
 from meteomart.functions.timefn import (
-    EPOCH,
     day_start,
+    epoch,
     epoch_to_local,
     epoch_to_utc,
     in_previous_local_day,
@@ -21,8 +21,8 @@ from meteomart.functions.timefn import (
 )
 
 __all__ = [
-    "EPOCH",
     "day_start",
+    "epoch",
     "decimal_mean",
     "epoch_to_local",
     "epoch_to_utc",

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from meteomart.schemas import DEFAULT_WAVES
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """``1970-01-01 00:00:00`` as a ``timestamp_ntz``."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +37,7 @@ def ntz_literal(value: datetime | date | str) -> Column:
 
 def epoch_to_utc(sec: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", _col(sec).cast("long"), EPOCH)
+    return F.timestamp_add("SECOND", _col(sec).cast("long"), epoch())
 
 
 def epoch_to_local(sec: Column | str, offset_sec: Column | str) -> Column:
@@ -52,7 +56,7 @@ def ntz_to_epoch(ts: Column | str) -> Column:
 
 def to_utc_wallclock(instant: Column | str) -> Column:
     """An instant (``timestamp``) as its UTC wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), epoch())
 
 
 def offset_hours(offset_sec: Column | str) -> Column:

@@ -103,30 +103,36 @@ def problem_runs(staged: DataFrame, run: str = "run_id") -> DataFrame:
 
     A run fails when any of its payloads is invalid, when it fetched one
     city twice, or when one condition id came with two texts: each of these
-    aborts that poll's load. Columns: the run key and ``problem``.
+    aborts that poll's load. Every payload yields one item for its city and
+    one for its condition, so a single aggregate (combined map-side) finds
+    all three. Columns: the run key and ``problem``, one row per pair.
     """
-    good = staged.where(F.col("reason").isNull())
-    invalid = (
-        staged.where(F.col("reason").isNotNull())
-        .groupBy(run)
-        .agg(F.lit("invalid_payload").alias("problem"))
+    bad = F.col("reason").isNotNull()
+    seq = F.when(~bad, F.col("poll_seq"))
+    text = F.when(~bad, F.struct("weather_description", "weather_main"))
+    none_text = F.lit(None).cast("struct<weather_description:string,weather_main:string>")
+    items = F.array(
+        F.struct(F.lit("city").alias("kind"), F.col("city_id").alias("key"), seq.alias("seq"),
+                 none_text.alias("text"), bad.alias("bad")),
+        F.struct(F.lit("condition").alias("kind"), F.col("weather_id").alias("key"),
+                 F.lit(None).cast("long").alias("seq"), text.alias("text"), bad.alias("bad")),
     )
-    cities = (
-        good.groupBy(run, "city_id")
-        .agg(F.min("poll_seq").alias("lo"), F.max("poll_seq").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .groupBy(run)
-        .agg(F.lit("repeated_city").alias("problem"))
+    per_key = (
+        staged.select(run, F.explode(items).alias("i"))
+        .select(run, "i.*")
+        .groupBy(run, "kind", "key")
+        .agg(
+            F.max("bad").alias("bad"),
+            (F.min("seq") != F.max("seq")).alias("seqs"),
+            (F.min("text") != F.max("text")).alias("texts"),
+        )
     )
-    text = F.struct("weather_description", "weather_main")
-    conditions = (
-        good.groupBy(run, "weather_id")
-        .agg(F.min(text).alias("lo"), F.max(text).alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .groupBy(run)
-        .agg(F.lit("conflicting_condition").alias("problem"))
+    problem = (
+        F.when(F.col("bad"), F.lit("invalid_payload"))
+        .when((F.col("kind") == "city") & F.col("seqs"), F.lit("repeated_city"))
+        .when((F.col("kind") == "condition") & F.col("texts"), F.lit("conflicting_condition"))
     )
-    return invalid.unionByName(cities).unionByName(conditions)
+    return per_key.select(run, problem.alias("problem")).where(F.col("problem").isNotNull()).distinct()
 
 
 def accept_runs(staged: DataFrame, on_invalid: str = "reject_run", run: str = "run_id") -> DataFrame:
