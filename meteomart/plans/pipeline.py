@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions import epoch_to_local, local_date, offset_hours
 from meteomart.operators.checks import key_violations, orphans
-from meteomart.operators.incremental import accept_runs, dedupe_landed, new_rows
+from meteomart.operators.incremental import accept_runs, new_rows
 from meteomart.operators.joins import with_city
 from meteomart.operators.payloads import default_optionals, stage
 from meteomart.operators.rollup import daily_rollup
@@ -32,13 +32,13 @@ from meteomart.plans.loads import (
     load_dds_weather_conditions,
 )
 from meteomart.schemas import CDM_DAILY, DEFAULT_WAVES
+from meteomart.sources.payloads import spread
 from meteomart.sources.tables import Warehouse
 
 
 def accepted_batch(payloads: DataFrame, on_invalid: str = "reject_run") -> DataFrame:
     """Landed lines -> staged payloads a run-by-run load would accept."""
-    staged = stage(dedupe_landed(payloads))
-    return default_optionals(accept_runs(staged, on_invalid))
+    return default_optionals(accept_runs(stage(spread(payloads)), on_invalid))
 
 
 def _require_empty(df: DataFrame, what: str) -> None:
@@ -51,16 +51,20 @@ def ingest(
     payloads: DataFrame,
     root: str,
     on_invalid: str = "reject_run",
+    report: bool = True,
 ) -> dict[str, int]:
     """Stages ``payloads`` and loads cities, conditions and observations.
 
     The staged batch is written once (it is read by three loads and by the
     checks) and read back, which also cuts the lineage of the parse.
-    Returns row counts of what was written.
+    With ``report``, returns row counts of what was written; counting the
+    new observations costs one more pass, so it can be skipped.
     """
     wh = Warehouse(spark, root)
     wh.init_tables()
-    staged = stage(dedupe_landed(payloads))
+    # Redelivered copies repeat a line's poll_seq and body; the collapses
+    # of the loads absorb them, so the raw bodies are not shuffled for it.
+    staged = stage(spread(payloads))
     wh.replace(staged, "stg_weather")
     accepted = default_optionals(accept_runs(wh.read("stg_weather"), on_invalid))
 
@@ -80,6 +84,9 @@ def ingest(
     _require_empty(key_violations(new_cities, "city_id"), "dds_cities key")
     _require_empty(key_violations(wh.read("dds_weather_conditions"), "weather_condition_id"),
                    "dds_weather_conditions key")
+    if not report:
+        wh.append(observations, "dds_weather")
+        return {}
     n_obs = observations.count()
     wh.append(observations, "dds_weather")
     return {"accepted": accepted.count(), "observations": n_obs, "cities": new_cities.count()}
@@ -91,11 +98,13 @@ def publish(
     as_of: datetime,
     run_hour: int | None = None,
     waves: Mapping[int, tuple[int, int]] = DEFAULT_WAVES,
+    report: bool = True,
 ) -> dict[str, int]:
     """One publish run: both mart dimensions, then facts, then rollups.
 
     The rollup reads the stored facts, not only the new ones, so a rerun
     after a failure between the two writes still adds the missing rollups.
+    With ``report``, returns the number of facts and rollups added.
     """
     wh = Warehouse(spark, root)
     wh.init_tables()
@@ -109,15 +118,15 @@ def publish(
     facts = load_cdm_fact_weather(
         wh.read("dds_weather"), wh.read("dds_cities"), wh.read("cdm_fact_weather"), as_of, run_hour, waves
     )
-    n_facts = facts.count()
+    n_facts = facts.count() if report else None
     wh.append(facts, "cdm_fact_weather")
     daily = load_cdm_fact_weather_daily(
         wh.read("cdm_fact_weather"), wh.read("cdm_dim_city"), wh.read("cdm_fact_weather_daily"),
         as_of, run_hour, waves,
     )
-    n_daily = daily.count()
+    n_daily = daily.count() if report else None
     wh.append(daily, "cdm_fact_weather_daily")
-    return {"facts": n_facts, "daily": n_daily}
+    return {"facts": n_facts, "daily": n_daily} if report else {}
 
 
 def publish_range(

@@ -45,7 +45,7 @@ from meteomart.schemas import (
     STG,
 )
 from meteomart.session import checkpoint_dir, scratch_root
-from meteomart.sources.payloads import read_landed_table
+from meteomart.sources.payloads import read_landed_table, spread
 from meteomart.sources.tables import Warehouse
 
 LAST_PUBLISHED_DAY = date(2024, 3, 1)
@@ -74,14 +74,17 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct landed line, parsed and flagged, with lineage cut.
+    """Every landed line, parsed and flagged, with lineage cut.
+
+    Redelivered copies of a line repeat its ``poll_seq`` and body, so the
+    loads' own collapsing absorbs them and they are not removed here.
 
     Three loads and the checks read it, so it is checkpointed once (a
     reliable checkpoint in the shared folder, like a staging table).
     """
     checkpoint_dir(spark)
-    landed = read_landed_table(spark, f"{tables_dir}/weather_payloads.parquet")
-    return stage(dedupe_landed(landed)).drop("body").checkpoint()
+    landed = spread(read_landed_table(spark, f"{tables_dir}/weather_payloads.parquet"))
+    return stage(landed).drop("body").checkpoint()
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,12 +94,13 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid landed payloads as flat staging rows, one per ``poll_seq``."""
     good, _ = validate_payloads(_staged(spark, tables_dir), on_invalid="quarantine")
-    return default_optionals(good).select(*STG.fieldNames())
+    return default_optionals(dedupe_landed(good)).select(*STG.fieldNames())
 
 
 def invalid_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed payloads that fail validation: ``poll_seq``, ``run_id``, ``reason``."""
-    _, bad = validate_payloads(_staged(spark, tables_dir), on_invalid="quarantine")
+    staged = dedupe_landed(_staged(spark, tables_dir))
+    _, bad = validate_payloads(staged, on_invalid="quarantine")
     return bad
 
 
@@ -139,16 +143,25 @@ def cdm_dim_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class _Replay:
-    """History and dimensions after ingesting the polls, built once."""
+    """History and dimensions after ingesting the polls, built once.
+
+    The dimensions are small and read by every join of the publish, so
+    they are checkpointed; the history stays a lazy union of the stored
+    rows and the new ones.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         accepted = _accepted(spark, tables_dir)
         stored = read_input(spark, tables_dir, "stored_observations")
-        self.cities, self.conditions = _loaded_dims(spark, tables_dir, accepted)
-        self.history = stored.unionByName(load_dds_weather(accepted, stored))
+        cities, conditions = _loaded_dims(spark, tables_dir, accepted)
+        self.cities = cities.checkpoint()
+        self.conditions = conditions
+        # The rows an ingest would append: materialized once, like the append.
+        self.new_history = load_dds_weather(accepted, stored).checkpoint()
+        self.history = stored.unionByName(self.new_history)
         self.facts = read_input(spark, tables_dir, "stored_facts")
         self.daily = read_input(spark, tables_dir, "stored_daily")
-        self.dim_city = load_cdm_dim_city(self.cities, spark.createDataFrame([], CDM_DIM_CITY))
+        self.dim_city = load_cdm_dim_city(self.cities, spark.createDataFrame([], CDM_DIM_CITY)).checkpoint()
 
 
 def _wave(spark: SparkSession, tables_dir: str, as_of: datetime, hour: int) -> DataFrame:
@@ -169,10 +182,12 @@ def cdm_fact_wave_22(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdm_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rollups the two runs of 2024-03-02 add, in run order."""
     r = _Replay(spark, tables_dir)
-    f17 = load_cdm_fact_weather(r.history, r.cities, r.facts, RUN_17, 17)
+    # Each run's appends are materialized before the next step reads them,
+    # as they would be written to the mart.
+    f17 = load_cdm_fact_weather(r.history, r.cities, r.facts, RUN_17, 17).checkpoint()
     facts17 = r.facts.unionByName(f17)
-    d17 = load_cdm_fact_weather_daily(facts17, r.dim_city, r.daily, RUN_17, 17)
-    f22 = load_cdm_fact_weather(r.history, r.cities, facts17, RUN_22, 22)
+    d17 = load_cdm_fact_weather_daily(facts17, r.dim_city, r.daily, RUN_17, 17).checkpoint()
+    f22 = load_cdm_fact_weather(r.history, r.cities, facts17, RUN_22, 22).checkpoint()
     facts22 = facts17.unionByName(f22)
     d22 = load_cdm_fact_weather_daily(facts22, r.dim_city, r.daily.unionByName(d17), RUN_22, 22)
     return d17.unionByName(d22)
@@ -254,9 +269,9 @@ def warehouse_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return the daily table as stored afterwards."""
     wh = seeded_warehouse(spark, tables_dir, "end-to-end")
     landed = read_landed_table(spark, f"{tables_dir}/weather_payloads.parquet")
-    ingest(spark, landed, wh.root, on_invalid="reject_run")
-    publish(spark, wh.root, RUN_17)
-    publish(spark, wh.root, RUN_22)
+    ingest(spark, landed, wh.root, on_invalid="reject_run", report=False)
+    publish(spark, wh.root, RUN_17, report=False)
+    publish(spark, wh.root, RUN_22, report=False)
     return wh.read("cdm_fact_weather_daily").select(*CDM_DAILY.fieldNames())
 
 

@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from meteomart.schemas import LANDED
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan that has fewer splits than the cluster has cores.
+
+    Parsing JSON is the costly step of a load; a landing of few large
+    files would otherwise parse on few cores. A scan of many files already
+    has enough splits and is returned unchanged, without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of landed lines: poll metadata plus the JSON body."""
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in LANDED.fields])

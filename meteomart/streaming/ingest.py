@@ -70,7 +70,7 @@ def ingest_stream(
     stream = landed_stream(spark, source, fmt, max_files, glob)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        ingest(batch.sparkSession, batch, root, on_invalid)
+        ingest(batch.sparkSession, batch, root, on_invalid, report=False)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
