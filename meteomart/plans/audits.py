@@ -36,7 +36,12 @@ def publish_gaps(
     (rows without a fact) and ``whole_day`` (none of them published, as
     after a missed run; otherwise the rows arrived late).
     """
-    j = with_city(history.select("weather_id", "city_id", "datetime_unix"), cities, ["timezone"])
+    # Redundant literal bound for the scan: with whole hours >= min_offset
+    # the offset exceeds (min_offset - 1) hours, so later rows are local
+    # days after last_day.
+    horizon = (last_day - date(1970, 1, 1)).days * 86400 + 86400 - (min_offset - 1) * 3600
+    scoped = history.select("weather_id", "city_id", "datetime_unix").where(F.col("datetime_unix") < horizon)
+    j = with_city(scoped, cities, ["timezone"])
     day = local_date(epoch_to_local("datetime_unix", "timezone"))
     rows = j.where(offset_hours("timezone").between(min_offset, max_offset)).select(
         "weather_id", "city_id", day.alias("date_local")

@@ -86,9 +86,17 @@ def observation_rows(stg: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ).select(*DDS_WEATHER.fieldNames(), *extra)
 
 
+OBSERVED = ["poll_seq", "city_id", "dt", "weather_id", *STG_TO_MEASURE, "sys_sunrise", "sys_sunset"]
+
+
 def load_dds_weather(stg: DataFrame, history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Observations not stored yet; the first poll of a (city, dt) wins."""
-    first = collapse_polls(stg, ["city_id", "dt"], keep="first")
+    """Observations not stored yet; the first poll of a (city, dt) wins.
+
+    Only the columns the history keeps are carried into the collapse, which
+    sorts and shuffles whole rows.
+    """
+    cols = OBSERVED + [c for c in extra if c not in OBSERVED]
+    first = collapse_polls(stg.select(*cols), ["city_id", "dt"], keep="first")
     stored = history.select("city_id", F.col("datetime_unix").alias("dt"))
     return observation_rows(new_rows(first, stored, ["city_id", "dt"]), extra)
 
@@ -175,14 +183,13 @@ def load_cdm_fact_weather(
     h = offset_hours("timezone")
     local = epoch_to_local("datetime_unix", "timezone")
     picked = j.where(in_wave(h, hour, waves) & in_previous_local_day(local, h, ntz_literal(as_of)))
-    published = facts
+    # A published fact of one of these rows has a local time within a day
+    # of its UTC time (offsets stay under 24 hours), so only that window of
+    # the facts is read for the anti-join.
+    lo, hi = start - timedelta(days=1), end + timedelta(days=1)
+    published = facts.where(F.col("datetime_local").between(ntz_literal(lo), ntz_literal(hi)))
     if "local_date" in facts.columns:
-        # An offset moves a published local time by at most 26 hours.
-        published = facts.where(
-            F.col("local_date").between(
-                F.lit(start.date() - timedelta(days=2)), F.lit(end.date() + timedelta(days=2))
-            )
-        )
+        published = published.where(F.col("local_date").between(F.lit(lo.date()), F.lit(hi.date())))
     return fact_rows(new_rows(picked, published, "weather_id"), extra)
 
 
