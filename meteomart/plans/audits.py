@@ -125,3 +125,80 @@ def stale_daily_rollups(facts: DataFrame, daily: DataFrame) -> DataFrame:
     return per_day.select(
         F.col("city_id").cast("long"), "date_local", status.alias("status"), F.col("facts").cast("long")
     ).where(F.col("status").isNotNull())
+
+
+def publish_slots(runs: DataFrame, waves=None) -> DataFrame:
+    """One row per (run hour, whole-hour offset, published local day).
+
+    A succeeded run at ``as_of`` publishes, for each offset ``h`` of its
+    wave, the local day ``date(as_of + h hours) - 1``. ``first_run`` and
+    ``last_run`` are the earliest and latest succeeded runs of that slot;
+    a later run of the same slot is a rerun. The log has a few rows a day,
+    and each run expands only to the offsets of its wave.
+    """
+    from meteomart.functions import to_utc_wallclock
+    from meteomart.schemas import DEFAULT_WAVES
+
+    waves = waves or DEFAULT_WAVES
+    ok = runs.where(F.col("status") == "succeeded").select(
+        "run_hour", to_utc_wallclock("as_of").alias("as_of_utc")
+    )
+    offsets = F.lit(None).cast("array<int>")
+    for hour, (lo, hi) in waves.items():
+        offsets = F.when(F.col("run_hour") == hour, F.sequence(F.lit(lo), F.lit(hi))).otherwise(offsets)
+    expanded = ok.select("run_hour", "as_of_utc", F.explode(offsets).alias("hours"))
+    day = F.date_sub(F.timestamp_add("HOUR", F.col("hours").cast("long"), F.col("as_of_utc")).cast("date"), 1)
+    return (
+        expanded.withColumn("published_day", day)
+        .groupBy("run_hour", "hours", "published_day")
+        .agg(F.min("as_of_utc").alias("first_run"), F.max("as_of_utc").alias("last_run"))
+    )
+
+
+def late_observations(observations: DataFrame, runs: DataFrame, waves=None) -> DataFrame:
+    """Observations that landed after their local day's publish run.
+
+    ``observations`` has ``city_id``, ``datetime_unix``, ``timezone`` (the
+    offset the poll reported) and ``landed_at`` (when the row reached the
+    history, an instant). ``status`` is ``rerun`` (landed between the first
+    and the last succeeded run of its slot: a rerun added the fact, the
+    rollup stayed stale), ``missed`` (after the last one: never published)
+    or ``no_run`` (no run of its slot succeeded, within the days the log
+    covers). Rows that landed in time give no row.
+    """
+    from meteomart.functions import to_utc_wallclock
+    from meteomart.operators.joins import bounded_broadcast
+    from meteomart.schemas import DEFAULT_WAVES
+
+    waves = waves or DEFAULT_WAVES
+    h = offset_hours("timezone")
+    wave_hour = F.lit(None).cast("int")
+    for hour, (lo, hi) in waves.items():
+        wave_hour = F.when(h.between(lo, hi), F.lit(hour)).otherwise(wave_hour)
+    rows = observations.select(
+        F.col("city_id").cast("long").alias("city_id"),
+        local_date(epoch_to_local("datetime_unix", "timezone")).alias("date_local"),
+        epoch_to_local("datetime_unix", F.lit(0)).alias("datetime_utc"),
+        to_utc_wallclock("landed_at").alias("landed_at"),
+        wave_hour.alias("run_hour"),
+        h.alias("hours"),
+    ).where(F.col("run_hour").isNotNull())
+    slots = publish_slots(runs, waves)
+    logged = runs.select(to_utc_wallclock("as_of").cast("date").alias("d")).agg(
+        F.min("d").alias("first_day"), F.max("d").alias("last_day")
+    )
+    covered = rows.join(
+        bounded_broadcast(logged),
+        F.col("date_local").between(F.col("first_day"), F.col("last_day")),
+        "inner",
+    ).drop("first_day", "last_day")
+    keyed = slots.withColumnRenamed("published_day", "date_local")
+    j = covered.join(bounded_broadcast(keyed), ["run_hour", "hours", "date_local"], "left")
+    status = (
+        F.when(F.col("first_run").isNull(), F.lit("no_run"))
+        .when(F.col("landed_at") > F.col("last_run"), F.lit("missed"))
+        .when(F.col("landed_at") > F.col("first_run"), F.lit("rerun"))
+    )
+    return j.select(
+        "city_id", "date_local", "datetime_utc", "landed_at", "first_run", "last_run", status.alias("status")
+    ).where(F.col("status").isNotNull())

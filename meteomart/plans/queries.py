@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.operators.checks import key_violations as find_key_violations
-from meteomart.operators.incremental import accept_runs, dedupe_landed, problem_runs
+from meteomart.operators.incremental import accept_runs, dedupe_landed, new_rows, problem_runs
 from meteomart.operators.payloads import default_optionals, stage, validate_payloads
 from meteomart.plans import audits
 from meteomart.plans.loads import (
@@ -248,6 +248,27 @@ def publish_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New observations that landed after their local day's publish run.
+
+    Each observation takes the earliest landing of any accepted line that
+    carries it, and the offset its first poll reported.
+    """
+    accepted = _accepted(spark, tables_dir)
+    first = accepted.groupBy("city_id", "dt").agg(
+        F.min(F.struct("poll_seq", "timezone")).alias("_first"),
+        F.min("landed_at").alias("landed_at"),
+    )
+    stored = read_input(spark, tables_dir, "stored_observations").select(
+        "city_id", F.col("datetime_unix").alias("dt")
+    )
+    fresh = new_rows(first, stored, ["city_id", "dt"]).select(
+        "city_id", F.col("dt").alias("datetime_unix"), F.col("_first.timezone").alias("timezone"), "landed_at"
+    )
+    runs = spark.read.parquet(f"{tables_dir}/publish_runs.parquet")
+    return audits.late_observations(fresh, runs)
+
+
 def stale_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rollups that are stale, missing or without facts."""
     return audits.stale_daily_rollups(

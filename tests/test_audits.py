@@ -67,3 +67,29 @@ def test_gaps_separate_missed_days_from_late_rows(spark):
     # City 1 on 03-01: one of two rows late; 03-02 is after the last day;
     # city 2 is at +1 and never published.
     assert got == {(1, date(2024, 3, 1), 2, 1, False)}
+
+
+def test_late_observations_statuses(spark):
+    from datetime import timezone
+
+    utc = timezone.utc
+    # City at +7 observes at 12:00 local on 2024-03-02 (05:00 UTC); the
+    # 17:15 run of 03-02 publishes that day and is rerun at 17:55.
+    runs = spark.createDataFrame(
+        [(1, datetime(2024, 3, 2, 17, 15, tzinfo=utc), 17, "succeeded"),
+         (2, datetime(2024, 3, 2, 17, 55, tzinfo=utc), 17, "succeeded"),
+         (3, datetime(2024, 3, 3, 17, 15, tzinfo=utc), 17, "failed"),
+         (4, datetime(2024, 3, 4, 22, 15, tzinfo=utc), 22, "succeeded")],
+        "run_id long, as_of timestamp, run_hour int, status string",
+    )
+    dt = 1709355600  # 2024-03-02 05:00 UTC
+    obs = spark.createDataFrame(
+        [(1, dt, 25200, datetime(2024, 3, 2, 16, 0, tzinfo=utc)),      # in time
+         (2, dt, 25200, datetime(2024, 3, 2, 17, 30, tzinfo=utc)),     # before the rerun
+         (3, dt, 25200, datetime(2024, 3, 2, 18, 0, tzinfo=utc)),      # after both
+         (4, dt + 86400, 25200, datetime(2024, 3, 3, 1, 0, tzinfo=utc)),  # its run failed
+         (5, dt, 3600, datetime(2024, 3, 9, 0, 0, tzinfo=utc))],       # +1 is never published
+        "city_id long, datetime_unix long, timezone int, landed_at timestamp",
+    )
+    got = {(r.city_id, r.status) for r in audits.late_observations(obs, runs).collect()}
+    assert got == {(2, "rerun"), (3, "missed"), (4, "no_run")}
