@@ -184,14 +184,16 @@ def late_observations(observations: DataFrame, runs: DataFrame, waves=None) -> D
         h.alias("hours"),
     ).where(F.col("run_hour").isNotNull())
     slots = publish_slots(runs, waves)
-    logged = runs.select(to_utc_wallclock("as_of").cast("date").alias("d")).agg(
+    span = runs.select(to_utc_wallclock("as_of").cast("date").alias("d")).agg(
         F.min("d").alias("first_day"), F.max("d").alias("last_day")
-    )
-    covered = rows.join(
-        bounded_broadcast(logged),
-        F.col("date_local").between(F.col("first_day"), F.col("last_day")),
-        "inner",
-    ).drop("first_day", "last_day")
+    ).first()
+    if span["first_day"] is None:
+        return rows.select(
+            "city_id", "date_local", "datetime_utc", "landed_at",
+            F.col("landed_at").alias("first_run"), F.col("landed_at").alias("last_run"),
+            F.lit("no_run").alias("status"),
+        ).where(F.lit(False))
+    covered = rows.where(F.col("date_local").between(F.lit(span["first_day"]), F.lit(span["last_day"])))
     keyed = slots.withColumnRenamed("published_day", "date_local")
     j = covered.join(bounded_broadcast(keyed), ["run_hour", "hours", "date_local"], "left")
     status = (
