@@ -98,6 +98,19 @@ def matched_rows(source: DataFrame, target: DataFrame, keys: str | Sequence[str]
     return source.join(right, [source[k] == right[f"_t_{k}"] for k in ks], "left_semi")
 
 
+def with_run_key(df: DataFrame, run: str = "run_id") -> DataFrame:
+    """Adds ``solo_seq``: a line without a run is a run of its own.
+
+    Runs are keyed by ``(run, solo_seq)``; ``solo_seq`` is the line's
+    ``poll_seq`` when its run is unknown and null otherwise.
+    """
+    if run not in df.columns:
+        df = df.withColumn(run, F.lit(None).cast("long"))
+    if "solo_seq" in df.columns:
+        return df
+    return df.withColumn("solo_seq", F.when(F.col(run).isNull(), F.col("poll_seq")))
+
+
 def problem_runs(staged: DataFrame, run: str = "run_id") -> DataFrame:
     """Runs a one-poll-at-a-time load would reject, with the reason.
 
@@ -105,8 +118,10 @@ def problem_runs(staged: DataFrame, run: str = "run_id") -> DataFrame:
     city twice, or when one condition id came with two texts: each of these
     aborts that poll's load. Every payload yields one item for its city and
     one for its condition, so a single aggregate (combined map-side) finds
-    all three. Columns: the run key and ``problem``, one row per pair.
+    all three. Columns: ``run``, ``solo_seq`` and ``problem``, one row per
+    run and problem.
     """
+    keyed = with_run_key(staged, run)
     bad = F.col("reason").isNotNull()
     seq = F.when(~bad, F.col("poll_seq"))
     text = F.when(~bad, F.struct("weather_description", "weather_main"))
@@ -118,9 +133,9 @@ def problem_runs(staged: DataFrame, run: str = "run_id") -> DataFrame:
                  F.lit(None).cast("long").alias("seq"), text.alias("text"), bad.alias("bad")),
     )
     per_key = (
-        staged.select(run, F.explode(items).alias("i"))
-        .select(run, "i.*")
-        .groupBy(run, "kind", "key")
+        keyed.select(run, "solo_seq", F.explode(items).alias("i"))
+        .select(run, "solo_seq", "i.*")
+        .groupBy(run, "solo_seq", "kind", "key")
         .agg(
             F.max("bad").alias("bad"),
             (F.min("seq") != F.max("seq")).alias("seqs"),
@@ -132,30 +147,42 @@ def problem_runs(staged: DataFrame, run: str = "run_id") -> DataFrame:
         .when((F.col("kind") == "city") & F.col("seqs"), F.lit("repeated_city"))
         .when((F.col("kind") == "condition") & F.col("texts"), F.lit("conflicting_condition"))
     )
-    return per_key.select(run, problem.alias("problem")).where(F.col("problem").isNotNull()).distinct()
+    return (
+        per_key.select(run, "solo_seq", problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+        .distinct()
+    )
 
 
-def accept_runs(staged: DataFrame, on_invalid: str = "reject_run", run: str = "run_id") -> DataFrame:
+def accept_runs(
+    staged: DataFrame,
+    on_invalid: str = "reject_run",
+    run: str = "run_id",
+    problems: DataFrame | None = None,
+) -> DataFrame:
     """The valid payloads that a sequence of one-run loads would accept.
 
-    ``staged`` carries ``reason`` (see ``with_reason``) and a run key; when
-    it has none, each payload is its own run. Modes:
+    ``staged`` carries ``reason`` (see ``with_reason``) and a run key; a
+    line without a run is its own run. Modes:
 
     - ``"fail"``: raise if any run has a problem (one poll per batch);
     - ``"reject_run"``: drop every run with a problem, keep the rest;
     - ``"quarantine"``: drop only invalid payloads; repeated cities and
       conditions are then resolved by ``collapse_polls``.
+
+    ``problems`` may pass ``problem_runs(staged)`` already computed.
     """
-    if run not in staged.columns:
-        staged = staged.withColumn(run, F.col("poll_seq"))
     good = staged.where(F.col("reason").isNull()).drop("reason")
     if on_invalid == "quarantine":
         return good
-    problems = problem_runs(staged, run)
+    if problems is None:
+        problems = problem_runs(staged, run)
     if on_invalid == "fail":
         if problems.limit(1).count():
             raise ValueError(f"rejected runs, for example {problems.limit(5).collect()}")
         return good
     if on_invalid != "reject_run":
         raise ValueError(f"unknown on_invalid mode {on_invalid!r}")
-    return new_rows(good, problems.select(run), run)
+    keyed = with_run_key(good, run)
+    kept = new_rows(keyed, problems.select(run, "solo_seq"), [run, "solo_seq"], null_safe=True)
+    return kept.drop("solo_seq")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions import epoch_to_local, local_date, offset_hours
 from meteomart.operators.checks import key_violations, orphans
-from meteomart.operators.incremental import accept_runs, new_rows
+from meteomart.operators.incremental import accept_runs, new_rows, problem_runs
 from meteomart.operators.joins import with_city
 from meteomart.operators.payloads import default_optionals, stage
 from meteomart.operators.rollup import daily_rollup
@@ -66,11 +66,15 @@ def ingest(
     # of the loads absorb them, so the raw bodies are not shuffled for it.
     staged = stage(spread(payloads))
     wh.replace(staged, "stg_weather")
-    accepted = default_optionals(accept_runs(wh.read("stg_weather"), on_invalid))
-
+    stg = wh.read("stg_weather")
+    # The run checks aggregate the whole batch; their small result is
+    # written once and reused by the three loads.
+    wh.replace(problem_runs(stg), "stg_rejected_runs")
+    accepted = default_optionals(accept_runs(stg, on_invalid, problems=wh.read("stg_rejected_runs")))
     cities = load_dds_cities(accepted, wh.read("dds_cities"))
     conditions = load_dds_weather_conditions(accepted, wh.read("dds_weather_conditions"))
-    bounds = accepted.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+    valid = stg.where(F.col("reason").isNull())
+    bounds = valid.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     history = wh.read("dds_weather")
     if bounds["lo"] is not None:
         lo = datetime(1970, 1, 1) + timedelta(seconds=int(bounds["lo"]))

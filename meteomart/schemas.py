@@ -157,6 +157,10 @@ MAX_LENGTH = {
     "city_name": 100,
 }
 
+# Runs of the staged batch that a run-by-run load rejects, with the problem.
+# ``solo_seq`` is the poll_seq of a line without a run, which is its own run.
+STG_REJECTED = _struct(("run_id", LONG), ("solo_seq", LONG), ("problem", STR))
+
 DDS_CITIES = _struct(
     ("city_id", LONG),
     ("city_name", STR),
@@ -212,6 +216,7 @@ CDM_DAILY = _struct(
 # Warehouse tables: name -> (schema, primary key, partition column or None).
 TABLES: dict[str, tuple[T.StructType, list[str], str | None]] = {
     "stg_weather": (STG_TABLE, [], None),
+    "stg_rejected_runs": (STG_REJECTED, [], None),
     "dds_cities": (DDS_CITIES, ["city_id"], None),
     "dds_weather_conditions": (DDS_CONDITIONS, ["weather_condition_id"], None),
     "dds_weather": (DDS_WEATHER, ["weather_id"], "utc_date"),
@@ -220,6 +225,7 @@ TABLES: dict[str, tuple[T.StructType, list[str], str | None]] = {
     "cdm_fact_weather": (CDM_FACT, ["weather_id"], "local_date"),
     "cdm_fact_weather_daily": (CDM_DAILY, ["weather_daily_id"], "date_local"),
 }
+STAGING = ["stg_weather", "stg_rejected_runs"]
 DIMENSIONS = ["dds_cities", "dds_weather_conditions", "cdm_dim_city", "cdm_dim_weather_condition"]
 HISTORIES = ["dds_weather", "cdm_fact_weather", "cdm_fact_weather_daily"]
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from meteomart.functions import local_date
 from meteomart.operators.payloads import conform
-from meteomart.schemas import DIMENSIONS, HISTORIES, TABLES
+from meteomart.schemas import DIMENSIONS, HISTORIES, STAGING, TABLES
 from meteomart.sources import fs
 
 # Derived partition columns of the histories.
@@ -52,7 +52,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """Scans a table (S2); a table never written reads as empty."""
         schema = self.schema(name)
-        if name in DIMENSIONS or name == "stg_weather":
+        if name in DIMENSIONS or name in STAGING:
             vs = self.versions(name)
             if not vs:
                 return self.spark.createDataFrame([], schema)
@@ -98,7 +98,7 @@ class Warehouse:
         Existing tables are left as they are; to start over, use a new root.
         """
         for name in TABLES:
-            if name in DIMENSIONS or name == "stg_weather":
+            if name in DIMENSIONS or name in STAGING:
                 if not self.versions(name):
                     self.write_version(self.spark.createDataFrame([], self.schema(name)), name)
             elif not fs.exists(self.spark, self.path(name)):
