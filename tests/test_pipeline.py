@@ -148,3 +148,31 @@ def test_history_scans_are_pruned_to_the_run_days(spark, tmp_root):
     plan = facts._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(utc_date" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_skipped_run_leaves_a_gap_until_the_range_fills_it(spark, tmp_root):
+    # City 1 at +7 observes on local days 2024-01-15 and 2024-01-16.
+    bodies = [body(dt=1705251600), body(dt=1705338000 + 3600)]
+    ingest(spark, landed(spark, [(i + 1, i + 1, b, 200) for i, b in enumerate(bodies)]), tmp_root)
+    wh = Warehouse(spark, tmp_root)
+    publish(spark, tmp_root, datetime(2024, 1, 16, 17, 15))  # the run of 01-15 was missed
+    days = {r.date_local for r in wh.read("cdm_fact_weather_daily").collect()}
+    assert days == {date(2024, 1, 16)}
+    facts, daily = publish_range(
+        wh.read("dds_weather"), wh.read("dds_cities"), wh.read("cdm_fact_weather"),
+        wh.read("cdm_fact_weather_daily"), date(2024, 1, 15), date(2024, 1, 16),
+    )
+    assert [r.date_local for r in daily.collect()] == [date(2024, 1, 15)]
+    assert facts.count() == 1
+
+
+def test_failed_ingest_leaves_history_unchanged(spark, tmp_root):
+    ingest(spark, landed(spark, [(1, 1, body(), 200)]), tmp_root)
+    wh = Warehouse(spark, tmp_root)
+    before = snapshot(wh)
+    twice = landed(spark, [(2, 5, body(dt=1705255200), 200), (3, 5, body(dt=1705258800), 200)])
+    with pytest.raises(ValueError):
+        ingest(spark, twice, tmp_root, on_invalid="fail")
+    assert snapshot(wh) == before
+    problems = wh.read("stg_rejected_runs").collect()
+    assert [(r.run_id, r.problem) for r in problems] == [(5, "repeated_city")]
