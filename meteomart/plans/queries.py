@@ -15,7 +15,7 @@ the polls after that.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -269,6 +269,21 @@ def late_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_observations(fresh, runs)
 
 
+def publish_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts each logged, succeeded run after the stored mart adds, given
+    only the lines landed before it and the offsets known at that time."""
+    from meteomart.plans.replay import replay_facts
+
+    return replay_facts(
+        read_input(spark, tables_dir, "stored_observations"),
+        _accepted(spark, tables_dir),
+        read_input(spark, tables_dir, "stored_cities"),
+        read_input(spark, tables_dir, "stored_facts"),
+        spark.read.parquet(f"{tables_dir}/publish_runs.parquet"),
+        datetime.combine(LAST_PUBLISHED_DAY + timedelta(days=1), datetime.min.time()),
+    )
+
+
 def stale_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rollups that are stale, missing or without facts."""
     return audits.stale_daily_rollups(

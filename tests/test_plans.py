@@ -11,7 +11,7 @@ JOBS = [
     "publish_gaps", "stale_daily_rollups", "late_observations", "stage_payloads", "invalid_payloads",
     "rejected_runs", "dds_cities", "dds_conditions", "dds_observations", "cdm_dim_city",
     "cdm_dim_condition", "cdm_fact_wave_17", "cdm_fact_wave_22", "cdm_daily", "publish_range",
-    "key_violations", "orphan_facts",
+    "key_violations", "orphan_facts", "publish_replay",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
