@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from meteomart.functions import (
     epoch_to_local,
-    epoch_to_utc,
     local_date,
     ntz_literal,
     offset_hours,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs whose result SQL can state.
+"""Expected-result SQL (DuckDB) for the jobs whose result SQL can state.
 
 Each statement reads views named after the input tables. They are kept as
 ``<job>.sql`` files beside the jobs' code and used by the tests as

@@ -11,7 +11,6 @@ rerunning one after a failure adds only what is still missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteomart.functions import local_date
@@ -20,7 +19,7 @@ from meteomart.schemas import DIMENSIONS, HISTORIES, STAGING, TABLES
 from meteomart.sources import fs
 
 # Derived partition columns of the histories.
-PARTITION_SOURCE = {"utc_date": "datetime_utc", "local_date": "datetime_local", "date_local": None}
+PARTITION_SOURCE = {"utc_date": "datetime_utc", "local_date": "datetime_local"}
 
 
 class Warehouse:
@@ -113,7 +112,3 @@ class Warehouse:
         else:
             raise ValueError(f"cannot seed {name}")
 
-
-def date_range_filter(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Keeps ``lo <= column <= hi`` (dates); used for partition pruning."""
-    return df.where(F.col(column).between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))

@@ -1,4 +1,4 @@
-"""The audits against their reference SQL, on generated and odd tables."""
+"""The audits against their DuckDB statements, on generated and odd tables."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def norm(rows):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", ["publish_gaps", "stale_daily_rollups"])
-def test_audit_matches_reference_sql(spark, data_dir, scale, job):
+def test_audit_matches_its_sql(spark, data_dir, scale, job):
     folder = f"{data_dir}/{scale}"
     got = getattr(queries, job)(spark, folder).collect()
     want = duck(folder).execute(SQL[job]).fetchall()

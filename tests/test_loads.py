@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from meteomart.operators.checks import key_violations, orphans
-from meteomart.operators.incremental import accept_runs, upsert
+from meteomart.operators.incremental import accept_runs, matched_rows, upsert
 from meteomart.operators.payloads import default_optionals, stage
 from meteomart.plans.loads import (
     load_cdm_dim_city,
@@ -141,6 +141,7 @@ def test_upsert_never_deletes_and_overwrites_all_attributes(spark):
     source = spark.createDataFrame([(2, None, 20), (3, "c", 3)], "k int, v string, w int")
     got = sorted(upsert(target, source, "k").collect(), key=repr)
     assert got == sorted([(1, "a", 1), (2, None, 20), (3, "c", 3), (None, "n", 0)], key=repr)
+    assert [r.k for r in matched_rows(source, target, "k").collect()] == [2]
 
 
 def test_late_fact_after_rerun_leaves_daily_stale(spark):

@@ -8,13 +8,12 @@ import tempfile
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from meteomart.operators.incremental import dedupe_landed
-from meteomart.plans.loads import load_cdm_fact_weather, load_cdm_fact_weather_daily, load_cdm_dim_city
+from meteomart.plans.loads import load_cdm_fact_weather
 from meteomart.plans.pipeline import ingest, publish, publish_range
 from meteomart.plans.queries import SEEDS, read_input
-from meteomart.schemas import CDM_DAILY, CDM_FACT, DDS_WEATHER
+from meteomart.schemas import CDM_DAILY, CDM_FACT
 from meteomart.sources.payloads import read_landed_table
 from meteomart.sources.tables import Warehouse
 from meteomart.streaming import ingest_stream
