@@ -137,6 +137,20 @@ def replay_facts(
     mart. Columns: ``run_id``, ``run_at`` and the fact columns.
     """
     ok = succeeded_runs(runs, after)
+    span = ok.agg(F.min("run_at").alias("lo"), F.max("run_at").alias("hi")).first()
+    if span["lo"] is None:
+        return facts.sparkSession.createDataFrame([], CDM_FACT).select(
+            F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("timestamp_ntz").alias("run_at"), "*"
+        )
+    # A run publishes a local day within a day of its own date, and local
+    # times lie within a day of UTC, so only that window of the stored
+    # history and facts can take part.
+    lo = datetime.combine(span["lo"].date() - timedelta(days=3), datetime.min.time())
+    hi = datetime.combine(span["hi"].date() + timedelta(days=3), datetime.min.time())
+    lo_sec = int((lo - ALWAYS).total_seconds())
+    hi_sec = int((hi - ALWAYS).total_seconds())
+    stored_history = stored_history.where(F.col("datetime_unix").between(lo_sec, hi_sec))
+    facts = facts.where(F.col("datetime_local").between(ntz_literal(lo), ntz_literal(hi)))
     obs_cols = ["weather_id", *STG_TO_MEASURE, "sys_sunrise", "sys_sunset"]
     first = lines.groupBy("city_id", "dt").agg(
         F.min(F.struct("landed_at", "poll_seq", *obs_cols)).alias("_first")
