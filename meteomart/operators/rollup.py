@@ -19,8 +19,9 @@ def distinct_conditions(stg: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def daily_rollup(facts: DataFrame) -> DataFrame:
-    """One row per city and local date.
+def daily_rollup(facts: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per city and local date (and ``extra`` columns, which must
+    be the same for every fact of a city-day).
 
     Each measure is an unweighted mean rounded half away from zero to
     4 places (also temperature_min/max, rain, snow and wind direction);
@@ -29,7 +30,7 @@ def daily_rollup(facts: DataFrame) -> DataFrame:
     """
     day = facts.withColumn("date_local", local_date("datetime_local"))
     return (
-        day.groupBy("city_id", "date_local")
+        day.groupBy("city_id", "date_local", *(extra or []))
         .agg(
             *[decimal_mean(m).alias(m + "_daily") for m in MEASURES],
             F.min("sunrise_datetime_local").alias("sunrise_datetime_local"),

@@ -284,6 +284,22 @@ def publish_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_replay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollups each logged, succeeded run after the stored mart adds."""
+    from meteomart.plans.replay import replay_daily, replay_facts
+
+    after = datetime.combine(LAST_PUBLISHED_DAY + timedelta(days=1), datetime.min.time())
+    accepted = _accepted(spark, tables_dir)
+    cities = read_input(spark, tables_dir, "stored_cities")
+    facts = read_input(spark, tables_dir, "stored_facts")
+    runs = spark.read.parquet(f"{tables_dir}/publish_runs.parquet")
+    replayed = replay_facts(
+        read_input(spark, tables_dir, "stored_observations"), accepted, cities, facts, runs, after
+    ).checkpoint()
+    daily = read_input(spark, tables_dir, "stored_daily")
+    return replay_daily(replayed, facts, daily, cities, accepted, runs, after)
+
+
 def stale_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rollups that are stale, missing or without facts."""
     return audits.stale_daily_rollups(

@@ -205,3 +205,63 @@ def replay_facts(
         epoch_to_local("sunrise_datetime_unix", "timezone").alias("sunrise_datetime_local"),
         epoch_to_local("sunset_datetime_unix", "timezone").alias("sunset_datetime_local"),
     ).select("run_id", "run_at", *CDM_FACT.fieldNames())
+
+
+def replay_daily(
+    replayed: DataFrame,
+    facts: DataFrame,
+    daily: DataFrame,
+    cities: DataFrame,
+    lines: DataFrame,
+    runs: DataFrame,
+    after: datetime,
+    waves: Mapping[int, tuple[int, int]] = DEFAULT_WAVES,
+) -> DataFrame:
+    """The rollups each succeeded run after ``after`` adds, with its run.
+
+    ``replayed`` is ``replay_facts``; ``facts`` and ``daily`` are the
+    stored mart. A run rolls up the city-days of its wave's cities from its
+    local day on that have facts and no rollup, so a city-day is rolled up
+    by the run that published its first fact, or, when older stored facts
+    exist, by the first run that serves the city and whose day is not
+    later; the rollup covers the facts published until then.
+    """
+    from meteomart.operators.rollup import daily_rollup
+    from meteomart.schemas import CDM_DAILY
+
+    ok = succeeded_runs(runs, after)
+    published = facts.select(*CDM_FACT.fieldNames(), ntz_literal(ALWAYS).alias("pub_at")).unionByName(
+        replayed.select(*CDM_FACT.fieldNames(), F.col("run_at").alias("pub_at"))
+    ).withColumn("date_local", local_date("datetime_local"))
+    days = published.groupBy("city_id", "date_local").agg(F.min("pub_at").alias("first_pub"))
+    days = new_rows(days, daily.select("city_id", "date_local"), ["city_id", "date_local"])
+
+    by_fact = replayed.groupBy("city_id", local_date("datetime_local").alias("date_local")).agg(
+        F.min(F.struct("run_at", "run_id")).alias("_run")
+    )
+    timeline = offset_timeline(
+        cities,
+        lines.select("city_id", "poll_seq", "timezone", to_utc_wallclock("landed_at").alias("landed_at")),
+        ok,
+    ).withColumn("hours", offset_hours("timezone"))
+    served = timeline.join(bounded_broadcast(run_slots(ok, waves)), "hours", "inner").where(
+        (F.col("from_at") <= F.col("run_at")) & (F.col("run_at") < F.col("to_at"))
+    )
+    first_served = served.groupBy("city_id").agg(
+        F.min(F.struct("run_at", "run_id", F.col("date_local").alias("first_day"))).alias("_first")
+    )
+    j = days.join(by_fact, ["city_id", "date_local"], "left").join(first_served, "city_id", "left")
+    stored_first = F.col("first_pub") == ntz_literal(ALWAYS)
+    run_at = F.when(
+        stored_first,
+        F.when(F.col("_first.first_day") <= F.col("date_local"), F.col("_first.run_at")),
+    ).otherwise(F.col("_run.run_at"))
+    run_id = F.when(stored_first, F.col("_first.run_id")).otherwise(F.col("_run.run_id"))
+    chosen = j.select("city_id", "date_local", run_at.alias("run_at"), run_id.alias("run_id")).where(
+        F.col("run_at").isNotNull()
+    )
+    covered = published.join(chosen, ["city_id", "date_local"], "inner").where(
+        F.col("pub_at") <= F.col("run_at")
+    )
+    rolled = daily_rollup(covered.select(*CDM_FACT.fieldNames(), "run_id", "run_at"), extra=["run_id", "run_at"])
+    return rolled.select("run_id", "run_at", *CDM_DAILY.fieldNames())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
@@ -12,7 +13,7 @@ from tests.test_late_observations import WAVES, accepted_seqs, utc
 from tests.test_stage_bruteforce import brute
 
 
-def python_replay(folder):
+def python_replay(folder, with_daily=False):
     lines = brute(folder)
     keep = accepted_seqs(lines)
     raw = pd.read_parquet(f"{folder}/weather_payloads.parquet")
@@ -21,10 +22,12 @@ def python_replay(folder):
     base_tz = {int(c): int(t) for c, t in zip(stored_c.city_id, stored_c.timezone) if not pd.isna(t)}
     stored_o = pd.read_parquet(f"{folder}/stored_observations.parquet")
     history = {}
-    for wid, c, dt in zip(stored_o.weather_id, stored_o.city_id, stored_o.datetime_unix):
+    temps = {}
+    for wid, c, dt, t in zip(stored_o.weather_id, stored_o.city_id, stored_o.datetime_unix, stored_o.temperature):
         if pd.isna(c) or pd.isna(dt):
             continue
         history.setdefault((int(c), int(dt)), (int(wid), None))
+        temps.setdefault(int(wid), None if pd.isna(t) else Decimal(str(t)))
     stored_keys = set(history)
     first_landing = {}
     for seq, at in copies:
@@ -33,9 +36,18 @@ def python_replay(folder):
         if key in stored_keys:
             continue
         first_landing[key] = min(first_landing.get(key, (at, seq)), (at, seq))
-    for (c, dt), (at, _) in first_landing.items():
+    for (c, dt), (at, seq) in first_landing.items():
         history[(c, dt)] = ((c << 32) + dt, at)
-    published = set(int(w) for w in pd.read_parquet(f"{folder}/stored_facts.parquet").weather_id)
+        temps[(c << 32) + dt] = lines[seq][2][("main", "temp")]
+    stored_f = pd.read_parquet(f"{folder}/stored_facts.parquet")
+    published = set(int(w) for w in stored_f.weather_id)
+    day_facts = {}
+    for c, local, t in zip(stored_f.city_id, stored_f.datetime_local, stored_f.temperature):
+        if not pd.isna(c) and not pd.isna(local):
+            day_facts.setdefault((int(c), local.date()), []).append(None if pd.isna(t) else Decimal(str(t)))
+    stored_d = pd.read_parquet(f"{folder}/stored_daily.parquet")
+    rolled = {(int(c), d) for c, d in zip(stored_d.city_id, stored_d.date_local) if not pd.isna(c)}
+    daily_out = set()
     runs = pd.read_parquet(f"{folder}/publish_runs.parquet")
     after = datetime(2024, 3, 2)
     ok = sorted((utc(a), int(r), int(h)) for a, r, h, s in zip(runs.as_of, runs.run_id, runs.run_hour, runs.status)
@@ -64,7 +76,19 @@ def python_replay(folder):
                 continue
             published.add(wid)
             out.add((run_id, wid, local))
-    return out
+            day_facts.setdefault((c, local.date()), []).append(temps[wid])
+        for (c, d), values in list(day_facts.items()):
+            if (c, d) in rolled or c not in dim:
+                continue
+            h = int(dim[c] / 3600)
+            lo, hi = WAVES.get(hour, (1, 0))
+            if not lo <= h <= hi or d < (run_at + timedelta(hours=h)).date() - timedelta(days=1):
+                continue
+            rolled.add((c, d))
+            present = [v for v in values if v is not None]
+            mean = (sum(present) / len(present)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP) if present else None
+            daily_out.add((run_id, c, d, mean))
+    return (out, daily_out) if with_daily else out
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -74,3 +98,13 @@ def test_replay_matches_run_by_run_python(spark, data_dir, scale):
     want = python_replay(folder)
     assert got == want
     assert len(got) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replayed_rollups_match_run_by_run_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    _, want = python_replay(folder, with_daily=True)
+    got = {(r.run_id, r.city_id, r.date_local, r.temperature_daily)
+           for r in queries.publish_replay_daily(spark, folder).collect()}
+    assert got == want
+    assert len(got) > 0
