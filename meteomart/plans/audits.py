@@ -204,3 +204,36 @@ def late_observations(observations: DataFrame, runs: DataFrame, waves=None) -> D
     return j.select(
         "city_id", "date_local", "datetime_utc", "landed_at", "first_run", "last_run", status.alias("status")
     ).where(F.col("status").isNotNull())
+
+
+def city_changes(lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """New city names and offsets that accepted polls report.
+
+    The city dimension keeps only each city's last values; this keeps what
+    it overwrites. One row per (city, attribute, value) that differs from
+    the stored dimension: ``stored`` (the stored value, null for a city
+    the dimension lacks), ``first_poll`` and ``polls``. Each line yields
+    one item per attribute, reduced map-side, so a city polled very often
+    adds no skew.
+    """
+    items = F.array(
+        F.struct(F.lit("city_name").alias("attribute"), F.col("city_name").alias("value")),
+        F.struct(F.lit("timezone").alias("attribute"), F.col("timezone").cast("string").alias("value")),
+    )
+    seen = (
+        lines.select("city_id", "poll_seq", F.explode(items).alias("i"))
+        .select("city_id", "poll_seq", "i.attribute", "i.value")
+        .groupBy("city_id", "attribute", "value")
+        .agg(F.min("poll_seq").alias("first_poll"), F.count(F.lit(1)).alias("polls"))
+    )
+    stored = cities.select(
+        "city_id",
+        F.explode(F.array(
+            F.struct(F.lit("city_name").alias("attribute"), F.col("city_name").alias("stored")),
+            F.struct(F.lit("timezone").alias("attribute"), F.col("timezone").cast("string").alias("stored")),
+        )).alias("s"),
+    ).select("city_id", "s.attribute", "s.stored")
+    j = seen.join(stored, ["city_id", "attribute"], "left")
+    return j.where(~F.col("value").eqNullSafe(F.col("stored"))).select(
+        F.col("city_id").cast("long"), "attribute", "value", "stored", "first_poll", "polls"
+    )

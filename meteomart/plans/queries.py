@@ -300,6 +300,12 @@ def publish_replay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_daily(replayed, facts, daily, cities, accepted, runs, after)
 
 
+def city_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and offsets the accepted polls report that the stored city
+    dimension does not hold, with the first poll reporting each."""
+    return audits.city_changes(_accepted(spark, tables_dir), read_input(spark, tables_dir, "stored_cities"))
+
+
 def stale_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rollups that are stale, missing or without facts."""
     return audits.stale_daily_rollups(

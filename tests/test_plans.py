@@ -12,7 +12,7 @@ JOBS = [
     "rejected_runs", "dds_cities", "dds_conditions", "dds_observations", "cdm_dim_city",
     "cdm_dim_condition", "cdm_fact_wave_17", "cdm_fact_wave_22", "cdm_daily", "publish_range",
     "key_violations", "orphan_facts", "publish_replay",
-    "publish_replay_daily",
+    "publish_replay_daily", "city_changes",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

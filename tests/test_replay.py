@@ -108,3 +108,30 @@ def test_replayed_rollups_match_run_by_run_python(spark, data_dir, scale):
            for r in queries.publish_replay_daily(spark, folder).collect()}
     assert got == want
     assert len(got) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_city_changes_match_plain_python(spark, data_dir, scale):
+    from tests.test_late_observations import accepted_seqs as accepted
+
+    folder = f"{data_dir}/{scale}"
+    lines = brute(folder)
+    keep = accepted(lines)
+    raw = pd.read_parquet(f"{folder}/weather_payloads.parquet")
+    counts = {}
+    for s in raw.poll_seq:
+        if int(s) in keep:
+            f = lines[int(s)][2]
+            for attr, value in (("city_name", f[(None, "name")]), ("timezone", str(f[(None, "timezone")]))):
+                key = (f[(None, "id")], attr, value)
+                first, n = counts.get(key, (int(s), 0))
+                counts[key] = (min(first, int(s)), n + 1)
+    cities = pd.read_parquet(f"{folder}/stored_cities.parquet")
+    stored = {}
+    for c, name, tz in zip(cities.city_id, cities.city_name, cities.timezone):
+        stored[(int(c), "city_name")] = None if pd.isna(name) else name
+        stored[(int(c), "timezone")] = None if pd.isna(tz) else str(int(tz))
+    want = {(c, a, v, stored.get((c, a)), first, n) for (c, a, v), (first, n) in counts.items()
+            if stored.get((c, a)) != v}
+    got = {tuple(r) for r in queries.city_changes(spark, folder).collect()}
+    assert got == want
