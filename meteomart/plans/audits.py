@@ -237,3 +237,52 @@ def city_changes(lines: DataFrame, cities: DataFrame) -> DataFrame:
     return j.where(~F.col("value").eqNullSafe(F.col("stored"))).select(
         F.col("city_id").cast("long"), "attribute", "value", "stored", "first_poll", "polls"
     )
+
+
+def unserved_cities(cities: DataFrame, waves=None) -> DataFrame:
+    """Cities whose whole-hour offset lies in no publish wave, or is missing.
+
+    Columns: ``city_id``, ``city_name``, ``timezone``, ``offset_hours``.
+    """
+    from meteomart.schemas import DEFAULT_WAVES
+
+    waves = waves or DEFAULT_WAVES
+    h = offset_hours("timezone")
+    served = F.lit(False)
+    for lo, hi in waves.values():
+        served = served | h.between(lo, hi)
+    return cities.where(~F.coalesce(served, F.lit(False))).select(
+        F.col("city_id").cast("long").alias("city_id"), "city_name", "timezone", h.alias("offset_hours")
+    )
+
+
+def unpublished_cities(cities: DataFrame, history: DataFrame, waves=None) -> DataFrame:
+    """Cities that no publish wave serves, with the history they hold.
+
+    A run publishes only cities whose whole-hour offset lies in its wave,
+    so a city outside every wave (or with no offset) reaches the
+    dimensions but never the facts, and its observations pile up in the
+    history unseen. One row per such city: ``city_id``, ``city_name``,
+    ``timezone``, ``offset_hours``, ``observations`` and the UTC times of
+    its first and last observation (null when it has none).
+
+    The history is cut to those cities by a semi-join before anything is
+    shuffled, and the per-city count combines map-side, so a city holding
+    most of the rows adds no skew.
+    """
+    from meteomart.operators.joins import bounded_broadcast
+
+    skipped = unserved_cities(cities, waves)
+    rows = history.select(F.col("city_id").cast("long").alias("city_id"), "datetime_utc").join(
+        bounded_broadcast(skipped.select("city_id")), "city_id", "left_semi"
+    )
+    held = rows.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.min("datetime_utc").alias("first_observed"),
+        F.max("datetime_utc").alias("last_observed"),
+    )
+    return skipped.join(held, "city_id", "left").select(
+        "city_id", "city_name", "timezone", "offset_hours",
+        F.coalesce("observations", F.lit(0)).alias("observations"),
+        "first_observed", "last_observed",
+    )

@@ -306,6 +306,25 @@ def city_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.city_changes(_accepted(spark, tables_dir), read_input(spark, tables_dir, "stored_cities"))
 
 
+def unpublished_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities of the loaded dimension that no publish wave serves, with how
+    much of the history after the ingest they hold.
+
+    The history load is keyed by (city, dt), so its inputs are cut to
+    those cities first and only their polls are collapsed and shuffled.
+    """
+    from meteomart.operators.joins import bounded_broadcast
+
+    accepted = _accepted(spark, tables_dir)
+    stored = read_input(spark, tables_dir, "stored_observations")
+    cities = _loaded_dims(spark, tables_dir, accepted)[0].checkpoint()
+    ids = bounded_broadcast(audits.unserved_cities(cities).select("city_id"))
+    lines = accepted.join(ids, "city_id", "left_semi")
+    held = stored.join(ids, "city_id", "left_semi")
+    history = held.unionByName(load_dds_weather(lines, held))
+    return audits.unpublished_cities(cities, history)
+
+
 def stale_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rollups that are stale, missing or without facts."""
     return audits.stale_daily_rollups(
