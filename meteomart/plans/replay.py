@@ -230,6 +230,12 @@ def replay_daily(
     from meteomart.schemas import CDM_DAILY
 
     ok = succeeded_runs(runs, after)
+    # Every replayed run is after ``after`` and rolls up days from its
+    # local yesterday on, so no earlier city-day can be chosen: only the
+    # stored facts and rollups from then on are read, whatever the mart's age.
+    first_day = after.date() - timedelta(days=3)
+    facts = facts.where(F.col("datetime_local") >= ntz_literal(first_day))
+    daily = daily.where(F.col("date_local") >= F.lit(first_day))
     published = facts.select(*CDM_FACT.fieldNames(), ntz_literal(ALWAYS).alias("pub_at")).unionByName(
         replayed.select(*CDM_FACT.fieldNames(), F.col("run_at").alias("pub_at"))
     ).withColumn("date_local", local_date("datetime_local"))
