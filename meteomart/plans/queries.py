@@ -91,6 +91,19 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return default_optionals(accept_runs(_staged(spark, tables_dir), "reject_run"))
 
 
+def _near(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Stored history rows within the accepted lines' span of ``dt``.
+
+    Only these can match a line on (city, dt), so the loads' anti-joins
+    read the batch's few days of the history, not all of it; the bound
+    reaches the Parquet scan as a pushed filter.
+    """
+    span = accepted.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+    if span["lo"] is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col("datetime_unix").between(span["lo"], span["hi"]))
+
+
 def stage_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid landed payloads as flat staging rows, one per ``poll_seq``."""
     good, _ = validate_payloads(_staged(spark, tables_dir), on_invalid="quarantine")
@@ -127,7 +140,8 @@ def dds_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dds_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows the accepted runs add: unseen (city, dt), first poll wins."""
-    return load_dds_weather(_accepted(spark, tables_dir), read_input(spark, tables_dir, "stored_observations"))
+    accepted = _accepted(spark, tables_dir)
+    return load_dds_weather(accepted, _near(read_input(spark, tables_dir, "stored_observations"), accepted))
 
 
 def cdm_dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +171,7 @@ class _Replay:
         self.cities = cities.checkpoint()
         self.conditions = conditions
         # The rows an ingest would append: materialized once, like the append.
-        self.new_history = load_dds_weather(accepted, stored).checkpoint()
+        self.new_history = load_dds_weather(accepted, _near(stored, accepted)).checkpoint()
         self.history = stored.unionByName(self.new_history)
         self.facts = read_input(spark, tables_dir, "stored_facts")
         self.daily = read_input(spark, tables_dir, "stored_daily")
@@ -259,7 +273,7 @@ def late_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.struct("poll_seq", "timezone")).alias("_first"),
         F.min("landed_at").alias("landed_at"),
     )
-    stored = read_input(spark, tables_dir, "stored_observations").select(
+    stored = _near(read_input(spark, tables_dir, "stored_observations"), accepted).select(
         "city_id", F.col("datetime_unix").alias("dt")
     )
     fresh = new_rows(first, stored, ["city_id", "dt"]).select(
@@ -321,7 +335,7 @@ def unpublished_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = bounded_broadcast(audits.unserved_cities(cities).select("city_id"))
     lines = accepted.join(ids, "city_id", "left_semi")
     held = stored.join(ids, "city_id", "left_semi")
-    history = held.unionByName(load_dds_weather(lines, held))
+    history = held.unionByName(load_dds_weather(lines, _near(held, accepted)))
     return audits.unpublished_cities(cities, history)
 
 
