@@ -28,7 +28,7 @@ END_ID = 0
 #: A block ends with the first document that brings it to so many ids.
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker remembers, which bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 512
 
 
