@@ -161,7 +161,8 @@ def mixed_pieces(
     )
     permuted = F.pandas_udf(_permuted, "bigint")
     slots = slots.select("shard", "_source", "slot", permuted("slot", "blocks", "_source").alias("_block"))
-    return pieces.join(slots, ["_source", "_block"]).drop("_source", "_block")
+    # Slots grow with the corpus, whatever size is estimated for them, and so must not be broadcast.
+    return pieces.join(slots.hint("merge"), ["_source", "_block"]).drop("_source", "_block")
 
 
 def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
