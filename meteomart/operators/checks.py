@@ -33,3 +33,12 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     return child.where(F.col(key).isNotNull()).join(
         parents, F.col(key) == F.col("_parent_key"), "left_anti"
     )
+
+
+def missing_references(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """``missing_id`` and ``orphans``: each non-null ``key`` without a parent, and how many rows hold it.
+
+    Rows are counted by key before the join, so that a frequent key is one row there.
+    """
+    counted = child.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias("missing_id")).agg(F.count("*").alias("orphans"))
+    return counted.join(parent.select(F.col(parent_key).alias("missing_id")), "missing_id", "left_anti")

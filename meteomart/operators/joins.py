@@ -13,11 +13,9 @@ BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for a
-    small side and bounded for a large one.
+    The count is added up from the tasks' own counts.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def with_city(facts: DataFrame, cities: DataFrame, cols: list[str], key: str = "city_id") -> DataFrame:

@@ -9,16 +9,6 @@ from meteomart.functions import decimal_mean, local_date, surrogate_key
 from meteomart.schemas import MEASURES
 
 
-def distinct_conditions(stg: DataFrame) -> DataFrame:
-    """Distinct (id, description, group) triples of a staged batch."""
-    return stg.select(
-        F.col("weather_id").alias("weather_condition_id"),
-        F.col("weather_description").alias("weather_condition_name"),
-        F.col("weather_main").alias("main_weather_condition_name"),
-        *([F.col("poll_seq")] if "poll_seq" in stg.columns else []),
-    ).distinct()
-
-
 def daily_rollup(facts: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per city and local date (and ``extra`` columns, which must
     be the same for every fact of a city-day).

@@ -10,7 +10,7 @@ accepted staging batch (see ``accept_runs``) with optional values filled.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,6 +156,10 @@ def fact_rows(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ).select(*CDM_FACT.fieldNames(), *extra)
 
 
+def _epoch(utc: datetime) -> int:
+    return int(utc.replace(tzinfo=timezone.utc).timestamp())
+
+
 def load_cdm_fact_weather(
     history: DataFrame,
     cities: DataFrame,
@@ -176,7 +180,7 @@ def load_cdm_fact_weather(
         empty = fact_rows(history.withColumn("timezone", F.lit(0)), extra)
         return empty.where(F.lit(False))
     start, end = utc_window(as_of, hour, waves)
-    scoped = history.where(F.col("datetime_utc").between(ntz_literal(start), ntz_literal(end)))
+    scoped = history.where(F.col("datetime_unix").between(_epoch(start), _epoch(end)))
     if "utc_date" in history.columns:
         scoped = scoped.where(F.col("utc_date").between(F.lit(start.date()), F.lit(end.date())))
     j = with_city(scoped, cities, ["timezone"])

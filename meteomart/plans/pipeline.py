@@ -36,11 +36,6 @@ from meteomart.sources.payloads import spread
 from meteomart.sources.tables import Warehouse
 
 
-def accepted_batch(payloads: DataFrame, on_invalid: str = "reject_run") -> DataFrame:
-    """Landed lines -> staged payloads a run-by-run load would accept."""
-    return default_optionals(accept_runs(stage(spread(payloads)), on_invalid))
-
-
 def _require_empty(df: DataFrame, what: str) -> None:
     if df.limit(1).count():
         raise ValueError(f"{what}: {df.limit(5).collect()}")
@@ -152,7 +147,8 @@ def publish_range(
     hi_h = max(hi for _, hi in waves.values())
     start = first_day - timedelta(days=1)
     end = last_day + timedelta(days=1)
-    scoped = history.where(F.col("datetime_utc").cast("date").between(F.lit(start), F.lit(end)))
+    seconds = [(d - date(1970, 1, 1)).days * 86400 for d in (start, end + timedelta(days=1))]
+    scoped = history.where((F.col("datetime_unix") >= seconds[0]) & (F.col("datetime_unix") < seconds[1]))
     if "utc_date" in history.columns:
         scoped = scoped.where(F.col("utc_date").between(F.lit(start), F.lit(end)))
     j = with_city(scoped, cities, ["timezone"])

@@ -16,11 +16,12 @@ the polls after that.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.operators.checks import key_violations as find_key_violations
+from meteomart.operators.checks import missing_references, key_violations as find_key_violations
 from meteomart.operators.incremental import accept_runs, dedupe_landed, new_rows, problem_runs
 from meteomart.operators.payloads import default_optionals, stage, validate_payloads
 from meteomart.plans import audits
@@ -42,9 +43,11 @@ from meteomart.schemas import (
     DDS_CITIES,
     DDS_CONDITIONS,
     DDS_WEATHER,
+    DEFAULT_WAVES,
     STG,
 )
 from meteomart.session import checkpoint_dir, scratch_root
+from meteomart.sources import fs
 from meteomart.sources.payloads import read_landed_table, spread
 from meteomart.sources.tables import Warehouse
 
@@ -52,7 +55,6 @@ LAST_PUBLISHED_DAY = date(2024, 3, 1)
 RUN_17 = datetime(2024, 3, 2, 17, 15, 0)
 RUN_22 = datetime(2024, 3, 2, 22, 15, 0)
 RANGE_FIRST = date(2024, 3, 2)
-RANGE_LAST = date(2024, 3, 30)
 
 # The stored tables and the warehouse tables they seed.
 SEEDS = {
@@ -208,9 +210,17 @@ def cdm_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rollups of every local day 2024-03-02..2024-03-30 in one pass."""
+    """Rollups of every later local day that had ended at the last logged publish run, in one pass.
+
+    A day is over once it has ended at the westernmost offset that a wave serves.
+    """
     r = _Replay(spark, tables_dir)
-    _, daily = range_publish(r.history, r.cities, r.facts, r.daily, RANGE_FIRST, RANGE_LAST)
+    runs = spark.read.parquet(f"{tables_dir}/publish_runs.parquet")
+    newest = runs.agg(F.max(F.unix_timestamp("as_of"))).first()[0] or 0
+    west = min(lo for lo, _ in DEFAULT_WAVES.values())
+    today = (datetime(1970, 1, 1) + timedelta(seconds=newest, hours=west)).date()
+    last = max(today - timedelta(days=1), RANGE_FIRST)
+    _, daily = range_publish(r.history, r.cities, r.facts, r.daily, RANGE_FIRST, last)
     return daily
 
 
@@ -371,5 +381,26 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meteomart.streaming import ingest_stream as run_stream
 
     wh = seeded_warehouse(spark, tables_dir, "stream")
-    run_stream(spark, tables_dir, wh.root, wh.root + "/_stream_checkpoint", glob="weather_payloads.parquet")
+    table = f"{tables_dir}/weather_payloads.parquet"
+    source, glob = (table, None) if fs.is_dir(spark, table) else (tables_dir, "weather_payloads.parquet")
+    run_stream(spark, source, wh.root, wh.root + "/_stream_checkpoint", glob=glob)
     return wh.read("dds_weather").select(*DDS_WEATHER.fieldNames())
+
+
+def broken_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities and conditions that rows of the logged warehouse name but its dimensions lack.
+
+    One row for each foreign key and missing value, with the number of rows that hold it.
+    """
+    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    cities, conditions = read("logged_cities"), read("stored_conditions")
+    condition_key = conditions.columns[0]
+    checks = [
+        ("history_city", read("logged_history"), "city_id", cities, "city_id"),
+        ("history_condition", read("logged_history"), "condition_id", conditions, condition_key),
+        ("facts_city", read("logged_facts"), "city_id", cities, "city_id"),
+        ("facts_condition", read("logged_facts"), "condition_id", conditions, condition_key),
+        ("daily_city", read("logged_daily"), "city_id", cities, "city_id"),
+    ]
+    found = [missing_references(child, key, parent, parent_key).select(F.lit(name).alias("relation"), "missing_id", "orphans") for name, child, key, parent, parent_key in checks]
+    return reduce(DataFrame.unionByName, found)

@@ -10,16 +10,18 @@ rerunning one after a failure adds only what is still missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteomart.functions import local_date
+from meteomart.functions import epoch_to_utc, local_date
 from meteomart.operators.payloads import conform
 from meteomart.schemas import DIMENSIONS, HISTORIES, STAGING, TABLES
 from meteomart.sources import fs
 
-# Derived partition columns of the histories.
-PARTITION_SOURCE = {"utc_date": "datetime_utc", "local_date": "datetime_local"}
+def partition_date(name: str) -> Column:
+    """A derived partition column of the histories. ``datetime_utc`` may be null where the epoch seconds aren't."""
+    return local_date(epoch_to_utc("datetime_unix") if name == "utc_date" else F.col("datetime_local"))
 
 
 class Warehouse:
@@ -88,7 +90,7 @@ class Warehouse:
         part = self.partition(name)
         out = conform(df, self.schema(name))
         if part is not None and part not in out.columns:
-            out = out.withColumn(part, local_date(PARTITION_SOURCE[part]))
+            out = out.withColumn(part, partition_date(part))
         out.write.mode("append").partitionBy(part).parquet(self.path(name))
 
     def init_tables(self) -> None:
