@@ -92,6 +92,11 @@ class Encoder:
             cuts = [0, *((np.searchsorted(reached, ends) + 1) * 4).tolist()]
             self.words.update(zip(group, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
 
+    def _forget(self) -> None:
+        """Keep the shorter words, up to half of them, as they come up most."""
+        most = sorted(map(len, self.words))[REMEMBERED_WORDS // 2]
+        self.words = {w: ids for w, ids in self.words.items() if len(w) < most}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         out: list[bytes] = [b""] * len(texts)
@@ -101,7 +106,7 @@ class Encoder:
         skip = set(whole)
         parts = {k: t.split(" ") for k, t in enumerate(texts) if t and k not in skip}
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+            self._forget()
         known = self.words
         self._learn(list({w for p in parts.values() for w in p[1:] if w not in known}))
         for (k, p), first in zip(parts.items(), self._whole([p[0] for p in parts.values()])):
