@@ -89,14 +89,17 @@ def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
                 )
 
     runs = written(texts.mapInArrow(find, "key bigint, first bigint, last bigint, core bigint, whole bigint"), "stretches")
-    one = F.min(F.struct("key", "first", "last")).alias("one")
-    wholes = runs.groupBy("core", "whole").agg(F.count("*").alias("times"), one)
-    cores = wholes.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("times").alias("all")).where("all > 1")
-    wholes = written(wholes.join(cores, "core").select("whole", "times", "kinds", "one.*"), "wholes")
-    settled = runs.join(wholes.where("times > 1").select("whole").distinct(), "whole", "left_semi").select("key", "first", "last")
+    cores = runs.groupBy("core").agg(F.count("*").alias("times"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+    cores = written(cores.where("times > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")), "cores")
+    shared = written(runs.join(cores, "core").drop("core"), "shared")
+    alike, mixed = shared.where("not mixed"), shared.where("mixed")
+    wholes = mixed.groupBy("whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "first", "last")).alias("one"))
+    wholes = written(wholes.select("whole", "times", "one.*"), "wholes")
+    alike = alike.unionByName(mixed.join(wholes.where("times > 1").select("whole"), "whole", "left_semi"))
+    settled = alike.select("key", "first", "last")
 
     # Stretches that share a core but differ somewhere: their strings are compared one by one.
-    open_ = wholes.where("kinds > 1").groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    open_ = wholes.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -106,9 +109,10 @@ def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
                 columns = [_signed(hashes.of(at, at + LENGTH)), pa.array(np.full(len(at), key.as_py(), np.int64)), pa.array(at)]
                 yield pa.RecordBatch.from_arrays(columns, ["string", "key", "first"])
 
-    once = texts.join(open_, "key").dropDuplicates(["key"])
+    # Copies of a text are dropped before they are moved.
+    once = texts.dropDuplicates(["key"]).join(open_, "key")
     single = written(once.mapInArrow(strings, "string bigint, key bigint, first bigint"), "strings")
-    twice = single.groupBy("string").count().where("count > 1").select("string")
+    twice = written(single.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
     matched = single.join(twice, "string", "left_semi").select("key", "first", F.col("first").alias("last"))
     spans = settled.distinct().unionByName(matched)
     return written(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "spans")
