@@ -9,7 +9,7 @@ stretches around a spot are equal, all their strings are settled at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +23,8 @@ LENGTH = 400
 #: Bytes from a spot on that lie in every string it represents.
 CORE = 200
 GRAM = 32
+#: Starts of strings that are compared together where stretches differ.
+PIECE = 16
 PLACE = np.uint64((1 << 30) - 1)
 _VALUES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -50,11 +52,11 @@ class Hashes:
 
 
 def stretches(data: bytes) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that one spot represents: first and last start, hash of the spot's core, and hash
-    of the whole stretch that these strings cover."""
+    """Runs of string starts that one spot represents: first and last start, the spot, hash of the spot's core,
+    and hash of the whole stretch that these strings cover."""
     starts = len(data) - LENGTH + 1
     if starts <= 0:
-        return (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))
+        return (*[np.empty(0, np.int64)] * 3, *[np.empty(0, np.uint64)] * 2)
     hashes = Hashes(data)
     at = np.arange(starts + LENGTH - CORE)
     low = (hashes.of(at, at + GRAM) & ~PLACE) | at.astype(np.uint64)
@@ -68,54 +70,73 @@ def stretches(data: bytes) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], starts) - 1
     spot = spot[first]
     shape = ((spot - first) * 1000 + last - first).astype(np.uint64) * np.uint64(_BASE)
-    return first, last, hashes.of(spot, spot + CORE), hashes.of(first, last + LENGTH) ^ shape
+    return first, last, spot, hashes.of(spot, spot + CORE), hashes.of(first, last + LENGTH) ^ shape
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(x).view(np.int64))
+def pieces(data: bytes, spans: list[dict], width: int) -> tuple[np.ndarray, ...]:
+    """The stretches ``spans`` in pieces of up to ``width`` starts, in the form of ``stretches``.
 
+    Pieces are counted from the spot, so that equal strings lie in pieces with
+    the same core: the bytes that all strings of a full piece have in common.
+    """
+    hashes = Hashes(data)
+    sizes = [s["last"] - s["first"] + 1 for s in spans]
+    at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
+    spot = np.repeat([s["spot"] for s in spans], sizes)
+    begin = spot + (at - spot) // width * width
+    new = np.append(True, (np.diff(begin) != 0) | (np.diff(spot) != 0))
+    first, begin = at[new], begin[new]
+    last = at[np.append(np.flatnonzero(new)[1:], len(at)) - 1]
+    shape = ((first - begin) * 1000 + last - first).astype(np.uint64) * np.uint64(_BASE)
+    return first, last, spot[new], hashes.of(begin + width - 1, begin + LENGTH), hashes.of(first, last + LENGTH) ^ shape
 
-def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``key`` (a hash of the text) and ``spans``: first and last of the starts of strings that occur elsewhere too."""
-    texts = docs.where(F.octet_length(text) >= LENGTH).select(F.xxhash64(text).alias("key"), F.col(text).cast("binary").alias("data"))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for key, data in zip(b.column(0), b.column(1)):
-                first, last, core, whole = stretches(data.as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), key.as_py(), np.int64)), pa.array(first), pa.array(last), _signed(core), _signed(whole)],
-                    ["key", "first", "last", "core", "whole"],
-                )
+RUNS = "key bigint, first bigint, last bigint, spot bigint, core bigint, whole bigint"
+
 
-    runs = written(texts.mapInArrow(find, "key bigint, first bigint, last bigint, core bigint, whole bigint"), "stretches")
+def _batch(key: int, runs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    columns = [pa.array(np.ascontiguousarray(r).view(np.int64)) for r in runs]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(runs[0]), key, np.int64)), *columns], ["key", "first", "last", "spot", "core", "whole"])
+
+
+def _compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs whose strings all occur elsewhere; and of those that share only their core with others, one of each kind."""
     cores = runs.groupBy("core").agg(F.count("*").alias("times"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     cores = written(cores.where("times > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")), "cores")
     shared = written(runs.join(cores, "core").drop("core"), "shared")
     alike, mixed = shared.where("not mixed"), shared.where("mixed")
-    wholes = mixed.groupBy("whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "first", "last")).alias("one"))
+    wholes = mixed.groupBy("whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "first", "last", "spot")).alias("one"))
     wholes = written(wholes.select("whole", "times", "one.*"), "wholes")
     alike = alike.unionByName(mixed.join(wholes.where("times > 1").select("whole"), "whole", "left_semi"))
-    settled = alike.select("key", "first", "last")
+    return alike.select("key", "first", "last"), wholes
 
-    # Stretches that share a core but differ somewhere: their strings are compared one by one.
-    open_ = wholes.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``key`` (a hash of the text) and ``spans``: first and last of the starts of strings that occur elsewhere too."""
+    texts = docs.where(F.octet_length(text) >= LENGTH).select(F.xxhash64(text).alias("key"), F.col(text).cast("binary").alias("data"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for key, data, spans in zip(b.column(0), b.column(1), b.column(2).to_pylist()):
-                hashes = Hashes(data.as_py())
-                at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
-                columns = [_signed(hashes.of(at, at + LENGTH)), pa.array(np.full(len(at), key.as_py(), np.int64)), pa.array(at)]
-                yield pa.RecordBatch.from_arrays(columns, ["string", "key", "first"])
-
-    # Copies of a text are dropped before they are moved.
-    once = texts.dropDuplicates(["key"]).join(open_, "key")
-    single = written(once.mapInArrow(strings, "string bigint, key bigint, first bigint"), "strings")
-    twice = written(single.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
-    matched = single.join(twice, "string", "left_semi").select("key", "first", F.col("first").alias("last"))
-    spans = settled.distinct().unionByName(matched)
-    return written(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "spans")
+            for key, data in zip(b.column(0), b.column(1)):
+                yield _batch(key.as_py(), stretches(data.as_py()))
+
+    def split(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                for key, data, spans in zip(b.column(0), b.column(1), b.column(2)):
+                    yield _batch(key.as_py(), pieces(data.as_py(), spans.as_py(), width))
+
+        return each
+
+    settled, open_ = _compare(written(texts.mapInArrow(find, RUNS), "stretches"))
+    # Stretches that share a core but differ somewhere are compared in pieces, and these string by string.
+    for width in (PIECE, 1):
+        spans = open_.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last", "spot"))).alias("spans"))
+        # Copies of a text are dropped before they are moved.
+        once = texts.dropDuplicates(["key"]).join(spans, "key")
+        found, open_ = _compare(written(once.mapInArrow(split(width), RUNS), "pieces"))
+        settled = settled.unionByName(found)
+    return written(settled.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")), "spans")
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
