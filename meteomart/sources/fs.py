@@ -33,3 +33,9 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
