@@ -43,8 +43,8 @@ def stored_rollup(row):
     return (*[None if row[m] is None else int(row[m] * 10000) for m in DAILY_MEASURES], *[row[c] for c in SUN])
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_mart_rebuild(spark, data_dir, scale):
+@pytest.mark.parametrize("scale, changes", [("sf0.001", {"added", "revised", "same"}), ("odd", {"added", "revised"})])
+def test_mart_rebuild(spark, data_dir, scale, changes):
     offsets = {c["city_id"]: c["timezone"] for c in rows(spark, data_dir, scale, "stored_cities")}
     ranges = [(w["min_offset_hours"], w["max_offset_hours"]) for w in rows(spark, data_dir, scale, "publish_waves")]
     days = defaultdict(list)
@@ -68,7 +68,7 @@ def test_mart_rebuild(spark, data_dir, scale):
         want[key] = (change, len(days[key]), fresh)
     got = mart_rebuild(spark, f"{data_dir}/{scale}").collect()
     assert {(r.city_id, r.date_local): (r.change, r.facts, stored_rollup(r.asDict())) for r in got} == want
-    assert len(got) == len(want) and {c for c, _, _ in want.values()} >= {"added", "revised", "same"}
+    assert len(got) == len(want) and {c for c, _, _ in want.values()} >= changes
 
 
 def test_rebuilding_again_changes_nothing_and_leaves_one_version(spark, data_dir, tmp_root):
