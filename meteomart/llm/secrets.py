@@ -24,14 +24,19 @@ LEAST_VALUE = 6
 #: How a byte-level vocabulary cuts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+PART = re.compile(r"[A-Za-z0-9]+")
+LEAST_RANDOM = 16
 #: Prose has about four characters a token, random letters and digits fewer than two.
 MOST_CHARS_PER_TOKEN = 2.2
+#: For letters of one case, as long words of languages that the vocabulary knows less well come down to two.
+MOST_IN_WORDS = 2.0
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Parts up to this length can stand inside a random string by chance, whatever they spell.
+SHORT_PART = 3
 
 #: Lengths in hex digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
-UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
-#: Names put together from words and short numbers, such as ``report_2024-final`` or ``src/mainPage2``.
-IDENTIFIER = re.compile(r"[+/_=-]*((?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{1,8})[+/_=-]*)+")
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 
 
 @lru_cache(maxsize=2)
@@ -40,30 +45,56 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
-def looks_random(value: str, encoding: tiktoken.Encoding) -> bool:
-    """Whether a string has letters and digits, few characters a token, and is no digest, UUID or name."""
-    if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
-        return False
-    if UUID.search(value) or IDENTIFIER.fullmatch(value):
-        return False
+def random_parts(value: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Start and end of what looks random in a run of letters, digits and separators.
+
+    That is the whole run, or else each stretch of it between the words and
+    numbers of a name. A part is a word if the vocabulary covers it in few
+    tokens. Digests are not random.
+    """
     if len(value) in DIGEST_LENGTHS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value):
-        return False
-    return len(value) < MOST_CHARS_PER_TOKEN * len(encoding.encode_ordinary(value))
+        return []
+    parts = [(m.start(), m.end(), len(encoding.encode_ordinary(m[0])), WORD.fullmatch(m[0]) is not None) for m in PART.finditer(value)]
+
+    def few_chars_a_token(some: list[tuple[int, int, int, bool]]) -> bool:
+        most = MOST_IN_WORDS if all(word for *_, word in some) else MOST_CHARS_PER_TOKEN
+        return sum(e - s for s, e, *_ in some) < most * sum(n for _, _, n, _ in some)
+
+    odd = [k for k, p in enumerate(parts) if p[2] > 1 and few_chars_a_token([p]) and not value[p[0] : p[1]].isdigit()]
+    if odd and few_chars_a_token(parts):
+        return [(0, len(value))]
+    stretches: list[list[int]] = []
+    for k in odd:
+        if stretches and all(e - s <= SHORT_PART for s, e, *_ in parts[stretches[-1][1] + 1 : k]):
+            stretches[-1][1] = k
+        else:
+            stretches.append([k, k])
+    spans = [(parts[a][0], parts[b][1]) for a, b in stretches if few_chars_a_token(parts[a : b + 1])]
+    return [(s, e) for s, e in spans if e - s >= LEAST_RANDOM]
+
+
+def blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with spaces in place of ``spans``, so that all else keeps its position."""
+    out, at = [], 0
+    for start, end in sorted(spans):
+        if end > at:
+            out += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join([*out, text[at:]])
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """Kind, start and end (in code points, end exclusive) of every secret, by start and then kind.
 
     Patterns match from the left without overlap within a kind. Random
-    strings are added where no pattern has matched.
+    strings are added where neither a pattern nor a UUID has matched.
     """
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
-    for m in CANDIDATE.finditer(text):
-        if looks_random(m[0], encoding) and not any(s < m.end() and m.start() < e for _, s, e in known):
-            found.append(("random", *m.span()))
+    rest = blanked(text, [(s, e) for _, s, e in found] + [m.span() for m in UUID.finditer(text)])
+    for m in CANDIDATE.finditer(rest):
+        found += [("random", m.start() + s, m.start() + e) for s, e in random_parts(m[0], encoding)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
