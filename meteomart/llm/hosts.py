@@ -72,19 +72,18 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 
 def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Personalised PageRank of each ``host`` from its ``seed``, along ``links`` from source to target.
+    """Score of each ``host``: its ``seed``, and ``DAMPING`` of what ``links`` bring it from source to target.
 
-    A score is ``1 - DAMPING`` of the seed and ``DAMPING`` of what comes in
-    by links; a host that no link reaches keeps its seed. Only grouped sums
-    are gathered for a host.
+    Links count only for the ``open`` share of a host, that of its pages
+    which no rule decides; so seeds stay as they are, whatever links reach
+    them. Only grouped sums are gathered for a host.
     """
-    seeds = seeds.join(links.select(F.col("target").alias("host")).distinct().withColumn("linked", F.lit(True)), "host", "left")
     seeds = written(seeds, "seeds")
     scores = seeds.select("host", F.col("seed").alias("score"))
     for _ in range(MOST_ROUNDS):
         sent = links.join(scores, links["source"] == scores["host"]).groupBy("target").agg(F.sum(F.col("share") * F.col("score")).alias("sent"))
         fresh = seeds.join(sent, seeds["host"] == sent["target"], "left").select(
-            "host", F.when(F.col("linked"), (1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("sent", F.lit(0.0))).otherwise(F.col("seed")).alias("score")
+            "host", (F.col("seed") + F.col("open") * DAMPING * F.coalesce("sent", F.lit(0.0))).alias("score")
         )
         fresh = written(fresh, "scores")
         change = fresh.join(scores.withColumnRenamed("score", "before"), "host").agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0]
@@ -98,8 +97,9 @@ def judge_hosts(pages: DataFrame, rules: list[UrlRule], url: str = "url", html:
     """``host``, ``trust``, ``distrust`` and ``blocked`` of each host that has pages or is linked to.
 
     Trust starts at the hosts whose pages rules allow, by the share of those
-    pages, and follows their links. Distrust starts at hosts whose pages are
-    blocked and goes against the links, to those who link to them.
+    pages, and is divided among the hosts they link to. Distrust is how
+    likely a walk along a host's links comes to a blocked page; so it does
+    not depend on how many others link there too.
     """
     host, path = url_host(F.col(url)), url_path(F.col(url))
     allowed = longest_rule(host, path, rules, "allow")
@@ -107,11 +107,10 @@ def judge_hosts(pages: DataFrame, rules: list[UrlRule], url: str = "url", html:
     own = pages.select(host.alias("host"), allowed.cast("boolean").alias("allowed")).groupBy("host").agg(share(True).alias("good"), share(False).alias("bad"))
     links = written(host_links(pages, url, html), "links")
     everyone = own.join(links.select(F.col("target").alias("host")).distinct(), "host", "full")
-    seeds = written(everyone.fillna(0.0, ["good", "bad"]), "hosts")
-    reverse = links.groupBy("target").agg(F.sum("share").alias("all")).join(links, "target")
-    reverse = written(reverse.select(F.col("target").alias("source"), F.col("source").alias("target"), (F.col("share") / F.col("all")).alias("share")), "reverse-links")
-    trust = propagate(seeds.select("host", F.col("good").alias("seed")), links).withColumnRenamed("score", "trust")
-    distrust = propagate(seeds.select("host", F.col("bad").alias("seed")), reverse).withColumnRenamed("score", "distrust")
+    seeds = written(everyone.fillna(0.0, ["good", "bad"]).withColumn("open", 1 - F.col("good") - F.col("bad")), "hosts")
+    back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
+    trust = propagate(seeds.select("host", F.col("good").alias("seed"), "open"), links).withColumnRenamed("score", "trust")
+    distrust = propagate(seeds.select("host", F.col("bad").alias("seed"), "open"), back).withColumnRenamed("score", "distrust")
     blocked = (F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") > F.col("trust"))
     return trust.join(distrust, "host").withColumn("blocked", blocked)
 
