@@ -1,8 +1,8 @@
-"""Main text of web pages, by a wrapper learned from all pages of a host.
+"""Main text of web pages, by a template learned from all pages of a host.
 
-The element trees of a host's pages are aligned by simple tree matching.
-What stays the same on all pages is the host's template; the part whose text
-varies is where the articles stand.
+The element trees of a host's pages are laid over each other. Texts that stay
+the same on most pages are the host's template; all others are main text,
+unless their element is marked as a menu, advert or the like.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -37,15 +38,23 @@ TEMPLATE_PAGES = 5
 
 
 class Element:
-    """An element with the texts and elements in it, in order."""
+    """An element with the texts and elements in it, in order.
+
+    ``label`` is the tag and the first class or id.
+    """
 
     __slots__ = ("tag", "label", "apart", "parts")
 
-    def __init__(self, tag: str, names: str = ""):
-        words = names.lower().split()
-        self.tag, self.parts = tag, []
-        self.label = f"{tag}.{words[0]}" if words else tag
-        self.apart = tag in APART or any(w in APART_WORDS for n in words for w in re.split("[-_]", n))
+    def __init__(self, tag: str, classes: str = "", names: str = ""):
+        marks = f"{classes} {names}".lower().split()
+        self.tag, self.parts, self.apart = tag, [], tag in APART
+        self.label = f"{tag}.{marks[0]}" if marks else tag
+        if any(w in APART_WORDS for n in marks for w in re.split("[-_]", n)):
+            self.apart = True
+
+    def text(self) -> str:
+        """The element's own text, without that of elements in it."""
+        return " ".join("".join(p for p in self.parts if isinstance(p, str)).split())
 
 
 class TreeBuilder(HTMLParser):
@@ -68,7 +77,8 @@ class TreeBuilder(HTMLParser):
                 del self.open[k:]
             elif self.open[k].tag in CONTAINERS or self.open[k].tag in ("ul", "ol", "dl"):
                 break
-        new = Element(tag, " ".join(v or "" for n, v in attrs if n in ("class", "id", "role")))
+        named = {n: v or "" for n, v in attrs}
+        new = Element(tag, named.get("class", ""), f"{named.get('id', '')} {named.get('role', '')}")
         self.open[-1].parts.append(new)
         self.open.append(new)
 
@@ -90,143 +100,96 @@ def parse(html: str | None) -> Element:
     return builder.root
 
 
-# A template node is [label, pages, text, chars, children]: how many pages have it, the text that
-# all of them share or None, the length of all its texts, and the nodes below it.
-
-
-def skeleton(element: Element) -> list:
-    """The template of a single page. Neighbours of one label, such as paragraphs, become one node."""
-    children: list[list] = []
-    for part in element.parts:
-        if isinstance(part, Element) and not part.apart:
-            child = skeleton(part)
-            if children and children[-1][0] == child[0]:
-                last = children[-1]
-                children[-1] = [last[0], 1, None, last[3] + child[3], merge_children(last[4], child[4])]
-            else:
-                children.append(child)
-    text = " ".join("".join(p for p in element.parts if isinstance(p, str)).split())
-    return [element.label, 1, text, len(text), children]
-
-
-def merge_children(a: list[list], b: list[list]) -> list[list]:
-    """Align two lists of nodes in order, by the most matching nodes in their subtrees, and merge them."""
-    if [x[0] for x in a] == [x[0] for x in b]:
-        return [merge(x, y) for x, y in zip(a, b)]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + matching(x, y))
-    i, j, out = len(a), len(b), []
-    while i or j:
-        if i and j and best[i][j] == best[i - 1][j - 1] + matching(a[i - 1], b[j - 1]) and a[i - 1][0] == b[j - 1][0]:
-            i, j = i - 1, j - 1
-            out.append(merge(a[i], b[j]))
-        elif i and best[i][j] == best[i - 1][j]:
-            i -= 1
-            out.append(a[i])
-        else:
-            j -= 1
-            out.append(b[j])
-    return out[::-1]
-
-
-def matching(a: list, b: list) -> int:
-    """Simple tree matching: the most nodes that two trees share with order and ancestors kept."""
-    if a[0] != b[0]:
-        return 0
-    best = [0] * (len(b[4]) + 1)
-    for x in a[4]:
-        before = best[:]
-        for j, y in enumerate(b[4]):
-            best[j + 1] = max(before[j + 1], best[j], before[j] + matching(x, y))
-    return best[-1] + 1
+def digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
-def merge(a: list, b: list) -> list:
-    """One template for the pages of two, whose top nodes have one label."""
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else None, a[3] + b[3], merge_children(a[4], b[4])]
+# A template node is [pages, chars, shared, children]: how many pages have it, the length of all its
+# texts, the length of each text that all of these pages have in it, by digest, and the nodes below it.
 
 
-def wrapper(template: list) -> dict:
-    """Where main text stands: the labels down to its element, and the texts in it that belong to the template.
-
-    Goes down from the top as long as one container holds nine tenths of the
-    varying text. Without varying text, on a host of one page or of copies,
-    all text counts.
-    """
-
-    def mass(node: list, varying: bool) -> int:
-        own = node[3] if node[2] is None or not varying else 0
-        return own + sum(mass(x, varying) for x in node[4])
+def skeleton(root: Element) -> list:
+    """The template of a single page. Elements of one label in the same element become one node."""
+    top = [1, 0, {}, {}]
+    todo = [(root, top)]
+    while todo:
+        element, node = todo.pop()
+        if text := element.text():
+            node[1] += len(text)
+            node[2][digest(text)] = len(text)
+        for part in element.parts:
+            if isinstance(part, Element) and not part.apart:
+                todo.append((part, node[3].setdefault(part.label, [1, 0, {}, {}])))
+    return top
 
-    varying = mass(template, True) > 0
-    node, path = template, []
-    while True:
-        whole = mass(node, varying)
-        inner = [x for x in node[4] if x[0].split(".")[0] in CONTAINERS and mass(x, varying) >= 0.9 * max(whole, 1)]
-        if not inner:
-            break
-        node = inner[0]
-        path.append(node[0])
 
-    def fixed(x: list) -> Iterator[str]:
-        if x[2] and x[1] >= TEMPLATE_PAGES:
-            yield x[2]
-        for y in x[4]:
-            yield from fixed(y)
+def merge(a: list, b: list) -> list:
+    """One template for the pages of two; ``a`` is changed."""
+    todo = [(a, b)]
+    while todo:
+        x, y = todo.pop()
+        x[0] += y[0]
+        x[1] += y[1]
+        x[2] = {k: n for k, n in x[2].items() if k in y[2]}
+        for label, node in y[3].items():
+            if label in x[3]:
+                todo.append((x[3][label], node))
+            else:
+                x[3][label] = node
+    return a
 
-    return {"path": path, "template": sorted(set(fixed(node))) if varying else []}
 
+def wrapper(template: list) -> dict:
+    """What tells main text on a host: digests of the template's texts."""
+    fixed: set[str] = set()
+    todo = [template]
+    while todo:
+        count, _, shared, children = todo.pop()
+        if count >= TEMPLATE_PAGES:
+            fixed.update(shared)
+        todo += children.values()
+    return {"template": sorted(fixed)}
 
-def main_text(html: str | None, wrap: dict) -> str:
-    """The text in the element that the wrapper names, or as near to it as the page has.
 
-    White space in a block becomes one space, and blocks are joined by one
-    line feed.
-    """
-    node = parse(html)
-    for label in wrap["path"]:
-        found = [p for p in node.parts if isinstance(p, Element) and p.label == label]
-        if not found:
-            break
-        if len(found) > 1 and label != wrap["path"][-1]:
-            break
-        if len(found) > 1:
-            node = Element(node.tag)
-            node.parts = found
-            break
-        node = found[0]
-    template, blocks, run = set(wrap["template"]), [], []
+def blocks(root: Element, wrap: dict) -> list[str]:
+    """The texts between the tags of blocks, without those of the template and of elements apart."""
+    template, out, run = set(wrap["template"]), [], []
 
     def close() -> None:
-        text = " ".join("".join(run).split())
+        if text := " ".join("".join(run).split()):
+            out.append(text)
         run.clear()
-        if text and text not in template:
-            blocks.append(text)
 
-    todo = [node]
+    todo: list = [root]
     while todo:
         part = todo.pop()
         if isinstance(part, str):
             run.append(part)
-        elif part is None:
-            close()
-        elif not part.apart:
-            close()
-            todo.append(None)
-            todo += part.parts[::-1]
-        else:
-            close()
+            continue
+        close()
+        if part is None or part.apart:
+            continue
+        fixed = template and digest(part.text()) in template
+        todo.append(None)
+        todo += [p for p in reversed(part.parts) if not (fixed and isinstance(p, str))]
     close()
-    return "\n".join(blocks)
+    return out
+
+
+def main_text(html: str | None, wrap: dict) -> str:
+    """The main text of a page by its host's wrapper.
+
+    White space in a block becomes one space, and blocks are joined by one
+    line feed.
+    """
+    return "\n".join(blocks(parse(html), wrap))
 
 
 def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``host`` and ``wrapper`` (JSON) of every host.
 
-    Each task aligns the pages it holds, whatever their host; only one small
-    template for each task and host is then brought together.
+    Each task merges the pages it holds into one template a host. Those are
+    then brought together.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,15 +200,18 @@ def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
                 templates[key] = merge(templates[key], own) if key in templates else own
         yield pa.RecordBatch.from_arrays([pa.array(list(templates), pa.string()), pa.array([json.dumps(t) for t in templates.values()], pa.string())], ["host", "template"])
 
-    def together(parts: pd.DataFrame) -> pd.DataFrame:
-        templates = [json.loads(t) for t in parts["template"].sort_values()]
-        whole = templates[0]
-        for t in templates[1:]:
+    def together(parts: pd.DataFrame) -> list:
+        whole, *others = (json.loads(t) for t in parts["template"])
+        for t in others:
             whole = merge(whole, t)
-        return pd.DataFrame({"host": parts["host"][:1], "wrapper": [json.dumps(wrapper(whole))]})
+        return whole
+
+    def last(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": parts["host"][:1], "wrapper": [json.dumps(wrapper(together(parts)))]})
 
-    partial = pages.select(url_host(F.col(url)).alias("host"), html).mapInArrow(each, "host string, template string")
-    return partial.groupBy("host").applyInPandas(together, "host string, wrapper string")
+    hosts = pages.select(url_host(F.col(url)).alias("host"), html)
+    templates = hosts.mapInArrow(each, "host string, template string")
+    return templates.groupBy("host").applyInPandas(last, "host string, wrapper string")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
