@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -24,8 +25,10 @@ from meteomart.llm.hosts import url_host
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var".split())
 #: Elements that never hold main text.
-APART = frozenset("aside button dialog footer form head header iframe nav noscript option script select style svg template textarea title".split())
-#: Words in a class, id or role that mark menus, adverts, notices and comments.
+APART = frozenset("aside button dialog footer head header iframe nav noscript option script select style svg template textarea title".split())
+#: Elements that are the page or its article, whatever their class says.
+WHOLE = frozenset("html body main article".split())
+#: Words in a class, id or role that mark menus, adverts, notices and comments, if the host's text is mostly elsewhere.
 APART_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer header "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related reply replies share sharing sidebar social sponsored subscribe toolbar widget".split()
@@ -33,6 +36,9 @@ APART_WORDS = frozenset(
 CONTAINERS = frozenset("article body div html main section table tbody td tr".split())
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+COMMENTS = frozenset("comment comments replies reply".split())
+#: Comments are often longer than the article; they are main text only where they outweigh all else so many times.
+COMMENTS_OUTWEIGH = 9
 #: A text that all of at least so many pages share belongs to the template.
 TEMPLATE_PAGES = 5
 
@@ -40,7 +46,8 @@ TEMPLATE_PAGES = 5
 class Element:
     """An element with the texts and elements in it, in order.
 
-    ``label`` is the tag and the first class or id.
+    ``label`` is the tag and the first class or id. It ends in ``*`` if a name marks the element as no
+    main text, and in ``**`` if it marks comments.
     """
 
     __slots__ = ("tag", "label", "apart", "parts")
@@ -49,8 +56,8 @@ class Element:
         marks = f"{classes} {names}".lower().split()
         self.tag, self.parts, self.apart = tag, [], tag in APART
         self.label = f"{tag}.{marks[0]}" if marks else tag
-        if any(w in APART_WORDS for n in marks for w in re.split("[-_]", n)):
-            self.apart = True
+        if tag not in WHOLE and (tag == "form" or any(w in APART_WORDS for n in marks for w in re.split("[-_]", n))):
+            self.label += "**" if COMMENTS.intersection(marks) else "*"
 
     def text(self) -> str:
         """The element's own text, without that of elements in it."""
@@ -140,20 +147,37 @@ def merge(a: list, b: list) -> list:
 
 
 def wrapper(template: list) -> dict:
-    """What tells main text on a host: digests of the template's texts."""
-    fixed: set[str] = set()
-    todo = [template]
+    """What tells main text on a host: digests of the template's texts, and the marked labels that are kept all the same.
+
+    Marked elements are kept, the largest first, as long as they hold more
+    text than all that is kept without them.
+    """
+    fixed, slots = set(), Counter()
+    todo = [(template, frozenset())]
     while todo:
-        count, _, shared, children = todo.pop()
+        (count, chars, shared, children), marks = todo.pop()
         if count >= TEMPLATE_PAGES:
             fixed.update(shared)
-        todo += children.values()
-    return {"template": sorted(fixed)}
+            chars -= count * sum(shared.values())
+        slots[marks] += max(chars, 0)
+        todo += [(node, marks | {label} if label.endswith("*") else marks) for label, node in children.items()]
+    kept: set[str] = set()
+    while True:
+        gain: Counter = Counter()
+        for marks, chars in slots.items():
+            left = marks - kept
+            comments = {x for x in left if x.endswith("**")}
+            for label in comments or left:
+                gain[label] += chars / COMMENTS_OUTWEIGH if comments else chars
+        best = max(sorted(gain), key=gain.__getitem__, default=None)
+        if best is None or gain[best] <= sum(chars for marks, chars in slots.items() if marks <= kept):
+            return {"kept": sorted(kept), "template": sorted(fixed)}
+        kept.add(best)
 
 
 def blocks(root: Element, wrap: dict) -> list[str]:
-    """The texts between the tags of blocks, without those of the template and of elements apart."""
-    template, out, run = set(wrap["template"]), [], []
+    """The texts between the tags of blocks, without those of the template and of marked elements that are not kept."""
+    template, kept, out, run = set(wrap["template"]), set(wrap["kept"]), [], []
 
     def close() -> None:
         if text := " ".join("".join(run).split()):
@@ -167,7 +191,7 @@ def blocks(root: Element, wrap: dict) -> list[str]:
             run.append(part)
             continue
         close()
-        if part is None or part.apart:
+        if part is None or part.apart or (part.label.endswith("*") and part.label not in kept):
             continue
         fixed = template and digest(part.text()) in template
         todo.append(None)
