@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -39,9 +40,11 @@ ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr
 COMMENTS = frozenset("comment comments replies reply".split())
 #: Comments are often longer than the article; they are main text only where they outweigh all else so many times.
 COMMENTS_OUTWEIGH = 9
-#: A text that all of at least so many pages share belongs to the template.
+#: A text belongs to the template if at least so many different pages have it, and this share of the host's.
 TEMPLATE_PAGES = 5
-
+TEMPLATE_SHARE = 0.5
+#: Different pages of a host that are remembered to tell shares by: those with the smallest checksums.
+SAMPLE = 32
 
 class Element:
     """An element with the texts and elements in it, in order.
@@ -111,22 +114,24 @@ def digest(text: str) -> str:
     return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
-# A template node is [pages, chars, shared, children]: how many pages have it, the length of all its
-# texts, the length of each text that all of these pages have in it, by digest, and the nodes below it.
+# A template node is [pages, sample, chars, shared, children]: how many pages have it, the checksums of
+# some of them, the length of all its texts, the length of each text that all of these pages have in it,
+# by digest, and the nodes below it by label.
 
 
 def skeleton(root: Element) -> list:
     """The template of a single page. Elements of one label in the same element become one node."""
-    top = [1, 0, {}, {}]
+    checksum = zlib.crc32("\n".join(blocks(root, {"kept": [], "template": []})).encode("utf-8", "replace"))
+    top = [1, [checksum], 0, {}, {}]
     todo = [(root, top)]
     while todo:
         element, node = todo.pop()
         if text := element.text():
-            node[1] += len(text)
-            node[2][digest(text)] = len(text)
+            node[2] += len(text)
+            node[3][digest(text)] = len(text)
         for part in element.parts:
             if isinstance(part, Element) and not part.apart:
-                todo.append((part, node[3].setdefault(part.label, [1, 0, {}, {}])))
+                todo.append((part, node[4].setdefault(part.label, [1, [checksum], 0, {}, {}])))
     return top
 
 
@@ -136,13 +141,15 @@ def merge(a: list, b: list) -> list:
     while todo:
         x, y = todo.pop()
         x[0] += y[0]
-        x[1] += y[1]
-        x[2] = {k: n for k, n in x[2].items() if k in y[2]}
-        for label, node in y[3].items():
-            if label in x[3]:
-                todo.append((x[3][label], node))
+        if x[1] != y[1]:
+            x[1] = sorted({*x[1], *y[1]})[:SAMPLE]
+        x[2] += y[2]
+        x[3] = {k: n for k, n in x[3].items() if k in y[3]}
+        for label, node in y[4].items():
+            if label in x[4]:
+                todo.append((x[4][label], node))
             else:
-                x[3][label] = node
+                x[4][label] = node
     return a
 
 
@@ -152,11 +159,11 @@ def wrapper(template: list) -> dict:
     Marked elements are kept, the largest first, as long as they hold more
     text than all that is kept without them.
     """
-    fixed, slots = set(), Counter()
+    pages, fixed, slots = set(template[1]), set(), Counter()
     todo = [(template, frozenset())]
     while todo:
-        (count, chars, shared, children), marks = todo.pop()
-        if count >= TEMPLATE_PAGES:
+        (count, sample, chars, shared, children), marks = todo.pop()
+        if len(sample) >= TEMPLATE_PAGES and len(pages.intersection(sample)) >= TEMPLATE_SHARE * len(pages):
             fixed.update(shared)
             chars -= count * sum(shared.values())
         slots[marks] += max(chars, 0)
