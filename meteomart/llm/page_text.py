@@ -17,6 +17,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,20 +46,24 @@ TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.5
 #: Different pages of a host that are remembered to tell shares by: those with the smallest checksums.
 SAMPLE = 32
+#: Templates that one task merges at a time.
+MERGED_AT_ONCE = 32
+
 
 class Element:
     """An element with the texts and elements in it, in order.
 
-    ``label`` is the tag and the first class or id. It ends in ``*`` if a name marks the element as no
+    ``label`` is the same on all pages of a host: the tag and the first class,
+    up to its first digit. It ends in ``*`` if a name marks the element as no
     main text, and in ``**`` if it marks comments.
     """
 
     __slots__ = ("tag", "label", "apart", "parts")
 
     def __init__(self, tag: str, classes: str = "", names: str = ""):
-        marks = f"{classes} {names}".lower().split()
+        words, marks = classes.lower().split(), f"{classes} {names}".lower().split()
         self.tag, self.parts, self.apart = tag, [], tag in APART
-        self.label = f"{tag}.{marks[0]}" if marks else tag
+        self.label = f"{tag}.{re.split('[0-9]', words[0])[0]}" if words else tag
         if tag not in WHOLE and (tag == "form" or any(w in APART_WORDS for n in marks for w in re.split("[-_]", n))):
             self.label += "**" if COMMENTS.intersection(marks) else "*"
 
@@ -220,7 +225,8 @@ def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     """``host`` and ``wrapper`` (JSON) of every host.
 
     Each task merges the pages it holds into one template a host. Those are
-    then brought together.
+    brought together in rounds of at most ``MERGED_AT_ONCE``, so that no task
+    holds the templates of all others for a host that is everywhere.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +235,8 @@ def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
             for host, page in zip(b.column(0), b.column(1)):
                 own, key = skeleton(parse(page.as_py())), host.as_py()
                 templates[key] = merge(templates[key], own) if key in templates else own
-        yield pa.RecordBatch.from_arrays([pa.array(list(templates), pa.string()), pa.array([json.dumps(t) for t in templates.values()], pa.string())], ["host", "template"])
+        part = pa.array([TaskContext.get().partitionId()] * len(templates), pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(list(templates), pa.string()), part, pa.array([json.dumps(t) for t in templates.values()], pa.string())], ["host", "part", "template"])
 
     def together(parts: pd.DataFrame) -> list:
         whole, *others = (json.loads(t) for t in parts["template"])
@@ -237,11 +244,17 @@ def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
             whole = merge(whole, t)
         return whole
 
+    def some(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": parts["host"][:1], "part": parts["part"][:1] // MERGED_AT_ONCE, "template": [json.dumps(together(parts))]})
+
     def last(parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": parts["host"][:1], "wrapper": [json.dumps(wrapper(together(parts)))]})
 
     hosts = pages.select(url_host(F.col(url)).alias("host"), html)
-    templates = hosts.mapInArrow(each, "host string, template string")
+    templates, left = hosts.mapInArrow(each, "host string, part int, template string"), hosts.rdd.getNumPartitions()
+    while left > MERGED_AT_ONCE:
+        templates = templates.groupBy("host", F.floor(F.col("part") / MERGED_AT_ONCE)).applyInPandas(some, "host string, part int, template string")
+        left = -(-left // MERGED_AT_ONCE)
     return templates.groupBy("host").applyInPandas(last, "host string, wrapper string")
 
 
