@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from meteomart.llm.common import free_name, words, written
 
 BLOCK_WORDS = 128
-#: Blocks in an output shard.
-SHARD_SLOTS = 1 << 20
+#: Blocks in an output shard, which is one file of about 100 MB.
+SHARD_SLOTS = 1 << 17
 MAX_REPEATS = 3
 WEIGHTS = (5, 2, 1)
 #: Documents of a source whose words are counted up together.
@@ -165,18 +165,20 @@ def mixed_pieces(
     return pieces.join(slots.hint("merge"), ["_source", "_block"]).drop("_source", "_block")
 
 
-def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text", shard_slots: int = SHARD_SLOTS) -> DataFrame:
     """The mix as rows with the columns of ``docs``: each a piece of a document, as often as the mix takes it.
 
     White space before a word goes with it. Texts without words give no
-    piece. Each output partition holds a random part of the mix in the order
-    of its slots, so that sources alternate.
+    piece. Each output partition is one shard, with the blocks drawn for it
+    from each source in random order, so that sources alternate.
     """
     size = free_name(docs, "size")
     sized = docs.withColumn(size, F.size(words(F.col(text))).cast("bigint"))
     counted = written(sized.select(source, size), "sizes")
-    mix = mixed_pieces(sized, share_out(_source_sizes(counted, source, size)), id_column, source, size, text)
-    return mix.sortWithinPartitions("shard", F.xxhash64("slot")).select(*docs.columns)
+    shares = share_out(_source_sizes(counted, source, size))
+    mix = mixed_pieces(sized, shares, id_column, source, size, text, shard_slots=shard_slots)
+    shards = len(draw_shards([s.slots for s in shares], shard_slots))
+    return mix.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.xxhash64("slot")).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
