@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -204,7 +205,9 @@ def near_links(prints: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(prints: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``prints`` with ``component_id``: the smallest id among all rows reachable by near fingerprints.
+    """``prints`` with ``root``, a fingerprint that names the group, and ``component_id``, the smallest id in it.
+
+    A group is all rows reachable from each other by near fingerprints.
 
     ``prints`` is a written table of ``id_column`` and ``fingerprint``. Rows
     without an id take part and get the id of their group, which is null
@@ -217,7 +220,7 @@ def duplicate_groups(prints: DataFrame, id_column: str = "doc_id") -> DataFrame:
         "rooted",
     )
     groups = rooted.groupBy("root").agg(F.min("component_id").alias("component_id"))
-    return join_unique(prints, written(rooted.select("fingerprint", "root").join(groups, "root").drop("root"), "groups"), "fingerprint")
+    return join_unique(prints, written(rooted.select("fingerprint", "root").join(groups, "root"), "groups"), "fingerprint")
 
 
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,12 +231,18 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """
     prints = written(with_fingerprint(docs, id_column, text), "fingerprints")
     grouped = duplicate_groups(prints, id_column)
-    kept = written(grouped.groupBy("component_id").agg(F.count_if(F.col(id_column).eqNullSafe(F.col("component_id"))).alias("copies")), "kept")
+    kept = written(grouped.where(F.col("component_id").isNotNull()).groupBy("component_id").agg(F.count_if(F.col(id_column) == F.col("component_id")).alias("copies")), "kept")
     again = free_name(docs, "copies")
     kept = kept.select(F.col("component_id").alias(key := free_name(docs, "kept_id")), F.col("copies").alias(again))
-    rows = docs.join(kept, docs[id_column].eqNullSafe(kept[key])).drop(key)
+    rows = docs.join(kept, docs[id_column] == kept[key]).drop(key)
     once = rows.where(F.col(again) == 1).drop(again)
-    return once.unionByName(rows.where(F.col(again) > 1).drop(again).dropDuplicates([id_column]))
+    named = once.unionByName(rows.where(F.col(again) > 1).drop(again).dropDuplicates([id_column]))
+
+    code = free_name(docs, "fingerprint")
+    chosen = written(grouped.where(F.col("component_id").isNull()).groupBy("root").agg(F.min("fingerprint").alias(code)).select(code), "chosen")
+    of_text = F.pandas_udf(lambda texts: pd.Series(np.array([fingerprint(t) for t in texts], dtype=np.uint64).view(np.int64)), "bigint")
+    nameless = docs.where(F.col(id_column).isNull()).withColumn(code, of_text(F.col(text))).dropDuplicates([code])
+    return named.unionByName(nameless.join(chosen, code, "left_semi").drop(code))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
