@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import heapq
 import zlib
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ TOP_TERMS = 10
 RUN_ENTRIES = 400_000
 #: Entries of a run in one row.
 CHUNK_ENTRIES = 4096
+#: Entries that a merge takes in at once, beside those of rows that reach further.
+MERGED_ENTRIES = 100_000
 #: Cells of the count matrix compared at once.
 CELLS_AT_ONCE = 1 << 20
 PARTS_PER_SHARE = 1_000_000_000
@@ -96,30 +102,33 @@ def term_runs(docs: DataFrame, shards: int) -> DataFrame:
     return docs.select("lang", "source", "text").mapInArrow(each, _RUN)
 
 
-def _merged(rows: Iterator[dict]) -> Iterator[tuple[str, bytes, str, int, int]]:
-    """All entries of runs in order of language and term.
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tuple]]]:
+    """The language and the entries of each row of runs."""
+    for batch in batches:
+        for k, lang in enumerate(batch.column("lang").to_pylist()):
+            yield lang, list(zip(*(batch.column(name)[k].values.to_numpy(zero_copy_only=False).tolist() for name, _ in _ENTRIES)))
+
+
+def _merged(rows: Iterator[tuple[str, list[tuple]]]) -> Iterator[tuple[str, Iterator[tuple[bytes, str, int, int]]]]:
+    """All entries of runs in order of language and term, a stretch at a time.
 
-    ``rows`` are in order of language and first term, so a row joins the heap
-    only when its first term comes up, and few rows are held at once.
+    ``rows`` are in order of language and first term. A heap merges the rows at
+    hand up to the first term of the next row, as no later row has an entry
+    before it; the rest waits, so that few rows are held at once.
     """
-    heap: list = []
-
-    def advance() -> tuple[str, bytes, str, int, int]:
-        (lang, term), n, at, row = heap[0]
-        entry = lang, term, row["sources"][at], row["counts"][at], row["documents"][at]
-        if at + 1 < len(row["terms"]):
-            heapq.heapreplace(heap, ((lang, row["terms"][at + 1]), n, at + 1, row))
-        else:
-            heapq.heappop(heap)
-        return entry
-
-    for n, row in enumerate(rows):
-        start = row["lang"], row["first"]
-        while heap and heap[0][0] < start:
-            yield advance()
-        heapq.heappush(heap, (start, n, 0, row))
-    while heap:
-        yield advance()
+    held: list[list[tuple]] = []
+    lang, size, enough = None, 0, MERGED_ENTRIES
+    for own, row in rows:
+        if own != lang or size >= enough:
+            end = row[0][:1] if own == lang else None
+            cuts = [bisect_left(entries, end) if end else len(entries) for entries in held]
+            yield lang, heapq.merge(*(entries[:cut] for entries, cut in zip(held, cuts)))
+            held = [entries[cut:] for entries, cut in zip(held, cuts) if cut < len(entries)]
+            lang, size = own, sum(map(len, held))
+            enough = max(MERGED_ENTRIES, 2 * size)
+        held.append(row)
+        size += len(row)
+    yield lang, heapq.merge(*held)
 
 
 def term_frequencies(runs: DataFrame, shards: int, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -129,26 +138,23 @@ def term_frequencies(runs: DataFrame, shards: int, min_documents: int = MIN_DOCU
         names = ["lang", "term", "sources", "counts"]
         types = [pa.string(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64())]
         kept: list[tuple] = []
-        key, by_source, documents = None, Counter(), 0
-
-        def close() -> None:
-            if documents >= min_documents:
-                kept.append((*key, list(by_source), list(by_source.values())))
 
         def put_out() -> pa.RecordBatch:
             out = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*kept), types)], names)
             kept.clear()
             return out
 
-        for lang, term, source, count, docs in _merged(row for b in batches for k in range(len(b)) for row in b.slice(k, 1).to_pylist()):
-            if key != (lang, term):
-                close()
-                key, by_source, documents = (lang, term), Counter(), 0
+        for lang, entries in _merged(_rows(batches)):
+            for term, own in groupby(entries, itemgetter(0)):
+                own = list(own)
+                if len(own) < min_documents and sum(e[3] for e in own) < min_documents:
+                    continue
+                by_source: Counter = Counter()
+                for _, source, count, _ in own:
+                    by_source[source] += count
+                kept.append((lang, term, list(by_source), list(by_source.values())))
                 if len(kept) >= CHUNK_ENTRIES:
                     yield put_out()
-            by_source[source] += count
-            documents += docs
-        close()
         if kept:
             yield put_out()
 
@@ -175,21 +181,20 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = ["lang", "source", "other", "term", "value"]
     types = [pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64()]
     for batch in batches:
-        by_lang: dict[str, list[dict]] = defaultdict(list)
-        for row in batch.to_pylist():
-            by_lang[row["lang"]].append(row)
-        for lang, rows in by_lang.items():
-            scale = rows[0]["groups"]
+        for lang in batch.column("lang").unique().to_pylist():
+            rows = batch.filter(pc.equal(batch.column("lang"), lang))
+            scale, n_terms = rows.column("groups")[0].as_py(), rows.column("n_terms")[0].as_py()
             names = [g["source"] for g in scale]
-            at = {s: k for k, s in enumerate(names)}
-            totals, n_terms = np.array([g["total"] for g in scale], dtype=np.int64), rows[0]["n_terms"]
+            totals = np.array([g["total"] for g in scale], dtype=np.int64)
             none = shares(np.zeros(len(names), dtype=np.int64), totals, n_terms)
             step = max(1, CELLS_AT_ONCE // len(names))
             for start in range(0, len(rows), step):
-                part, out = rows[start : start + step], []
+                part, out = rows.slice(start, step), []
+                terms, sources = part.column("term"), part.column("sources")
                 counts = np.zeros((len(part), len(names)), dtype=np.int64)
-                for k, row in enumerate(part):
-                    counts[k, [at[s] for s in row["sources"]]] = row["counts"]
+                row = np.repeat(np.arange(len(part)), pc.list_value_length(sources).to_numpy())
+                column = pc.index_in(sources.flatten(), value_set=pa.array(names, pa.string())).to_numpy()
+                counts[row, column] = part.column("counts").flatten().to_numpy()
                 p = shares(counts, totals, n_terms)
                 q = shares(counts.sum(axis=1), totals.sum(), n_terms)
                 for k, source in enumerate(names):
@@ -204,7 +209,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if len(value) > TOP_TERMS:
                         least = np.partition(value, -TOP_TERMS)[-TOP_TERMS]
                         more, value = more[value >= least], value[value >= least]
-                    best = sorted(zip((-value).tolist(), (part[r]["term"] for r in more)))[:TOP_TERMS]
+                    best = sorted(zip((-value).tolist(), (terms[r].as_py() for r in more)))[:TOP_TERMS]
                     out += [(lang, source, None, term, -v) for v, term in best]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], columns)
