@@ -5,13 +5,14 @@ fails texts that a document with a smaller id has too. State for each text holds
 the smallest id so far and how its documents were counted. When a smaller id
 arrives, that count is taken back and entered again as a failure of the fifth
 filter, so the counters are right after every micro-batch, in whatever order
-documents come.
+documents come. Texts are dealt to buckets by hash, and Spark keeps the state of
+a bucket together, as a call for each single text costs far more than its work.
 """
 
 from __future__ import annotations
 
-import json
 import math
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
@@ -43,7 +44,10 @@ BATCHES = 4
 #: Texts a task remembers while it adds up its copies, which bounds its memory.
 REMEMBERED_TEXTS = 200_000
 
-_CHANGES = "key binary, doc_id bigint, part string, code int, n bigint"
+#: Buckets of text state for each shuffle partition.
+BUCKETS = 16
+
+_CHANGES = "bucket int, key binary, doc_id bigint, part string, code int, n bigint"
 
 
 def failed_filters(text: bytes) -> int:
@@ -87,52 +91,53 @@ class _Text:
         return change
 
 
-def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _added_up(buckets: int):
     """One row for the smallest id of each text in a task; its other copies are certain failures and only counted."""
-    texts: dict[bytes, _Text] = {}
-    certain: Counter = Counter()
-
-    def put_out() -> pa.RecordBatch:
-        rows = [(key, t.doc_id, part, code, n) for key, t in texts.items() for (part, code), n in t.first.items()]
-        for t in texts.values():
-            certain.subtract(t.first)
-        rows += [(f"{code} {part}".encode(), None, part, code, n) for (part, code), n in certain.items() if n]
-        texts.clear()
-        certain.clear()
-        types = [pa.binary(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
-        columns = zip(*rows) if rows else [()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "doc_id", "part", "code", "n"])
 
-    for batch in batches:
-        for doc_id, part, key, code in zip(*(c.to_pylist() for c in batch.columns)):
-            if doc_id is None:
-                certain[part, code] += 1
-                continue
-            own = texts.get(key)
-            if own is None:
-                own = texts[key] = _Text(doc_id, Counter())
-            certain.update(own.enter(doc_id, part, code, 1))
-        if len(texts) >= REMEMBERED_TEXTS:
-            yield put_out()
-    yield put_out()
-
-
-def _corrected(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters by one text's new documents, taking back what a smaller id makes wrong."""
-    text, change = None, Counter()
-    if state.exists:
-        doc_id, first = state.get
-        text = _Text(doc_id, Counter({(part, code): n for part, code, n in json.loads(first)}))
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: dict[bytes, _Text] = {}
+        certain: Counter = Counter()
+
+        def put_out() -> pa.RecordBatch:
+            rows = [(int.from_bytes(key[:4]) % buckets, key, t.doc_id, part, code, n) for key, t in texts.items() for (part, code), n in t.first.items()]
+            for t in texts.values():
+                certain.subtract(t.first)
+            rows += [(code % buckets, None, 0, part, code, n) for (part, code), n in certain.items() if n]
+            texts.clear()
+            certain.clear()
+            types = [pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
+            columns = zip(*rows) if rows else [()] * 6
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "key", "doc_id", "part", "code", "n"])
+
+        for batch in batches:
+            for doc_id, part, key, code in zip(*(c.to_pylist() for c in batch.columns)):
+                if doc_id is None:
+                    certain[part, code] += 1
+                    continue
+                own = texts.get(key)
+                if own is None:
+                    own = texts[key] = _Text(doc_id, Counter())
+                certain.update(own.enter(doc_id, part, code, 1))
+            if len(texts) >= REMEMBERED_TEXTS:
+                yield put_out()
+        yield put_out()
+
+    return each
+
+
+def _corrected(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of the counters by new documents of a bucket's texts, taking back what smaller ids make wrong."""
+    texts: dict[bytes, tuple[int, Counter]] = pickle.loads(state.get[0]) if state.exists else {}
+    change: Counter = Counter()
     for frame in frames:
-        for doc_id, part, code, n in zip(frame["doc_id"].array, frame["part"].array, frame["code"].array, frame["n"].array):
-            if pd.isna(doc_id):
-                change[part, int(code)] += int(n)
+        for key, doc_id, part, code, n in frame[["key", "doc_id", "part", "code", "n"]].astype(object).itertuples(index=False):
+            if key is None:
+                change[part, code] += n
                 continue
-            if text is None:
-                text = _Text(int(doc_id), Counter())
-            change.update(text.enter(int(doc_id), part, int(code), int(n)))
-    if text:
-        state.update((text.doc_id, json.dumps([[part, code, n] for (part, code), n in text.first.items()])))
+            text = _Text(*texts.get(key, (doc_id, Counter())))
+            change.update(text.enter(doc_id, part, code, n))
+            texts[key] = text.doc_id, text.first
+    state.update((pickle.dumps(texts),))
     rows = [(part, code, n) for (part, code), n in change.items() if n]
     yield pd.DataFrame(rows, columns=["part", "code", "n"])
 
@@ -148,6 +153,7 @@ def count_failures(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     after a failure counts once.
     """
     spark = labels.sparkSession
+    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     marks = labels.groupBy("doc_id").agg(
         (F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)) + F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0))).alias("marks")
     )
@@ -156,8 +162,8 @@ def count_failures(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     )
     judged = rows.mapInArrow(_judged, "doc_id bigint, part string, key binary, code int")
     judged = judged.join(written(marks, "label-marks"), "doc_id", "left").select("doc_id", "part", "key", (F.col("code") + F.coalesce("marks", F.lit(0))).cast("int").alias("code"))
-    changes = judged.mapInArrow(_added_up, _CHANGES).groupBy("key").applyInPandasWithState(
-        _corrected, "part string, code int, n bigint", "doc_id bigint, first string", "update", GroupStateTimeout.NoTimeout
+    changes = judged.mapInArrow(_added_up(buckets), _CHANGES).groupBy("bucket").applyInPandasWithState(
+        _corrected, "part string, code int, n bigint", "texts binary", "update", GroupStateTimeout.NoTimeout
     )
 
     def keep(batch: DataFrame, number: int) -> None:
