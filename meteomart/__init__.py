@@ -1,6 +1,6 @@
-"""meteomart: a Spark warehouse for hourly weather polls.
+"""meteomart: a Spark warehouse for hourly meteorological polls.
 
-Raw JSON weather responses are flattened and validated, kept as a
+Raw JSON responses are flattened and validated, kept as a
 deduplicated observation history with city and condition dimensions, and
 published per city's finished local day as a star schema with daily
 rollups. Every step is a DataFrame-to-DataFrame function built on Spark's

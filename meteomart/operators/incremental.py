@@ -124,12 +124,12 @@ def problem_runs(staged: DataFrame, run: str = "run_id") -> DataFrame:
     keyed = with_run_key(staged, run)
     bad = F.col("reason").isNotNull()
     seq = F.when(~bad, F.col("poll_seq"))
-    text = F.when(~bad, F.struct("weather_description", "weather_main"))
-    none_text = F.lit(None).cast("struct<weather_description:string,weather_main:string>")
+    text = F.when(~bad, F.struct("condition_description", "condition_main"))
+    none_text = F.lit(None).cast("struct<condition_description:string,condition_main:string>")
     items = F.array(
         F.struct(F.lit("city").alias("kind"), F.col("city_id").alias("key"), seq.alias("seq"),
                  none_text.alias("text"), bad.alias("bad")),
-        F.struct(F.lit("condition").alias("kind"), F.col("weather_id").alias("key"),
+        F.struct(F.lit("condition").alias("kind"), F.col("condition_id").alias("key"),
                  F.lit(None).cast("long").alias("seq"), text.alias("text"), bad.alias("bad")),
     )
     per_key = (

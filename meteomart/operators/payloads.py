@@ -1,4 +1,4 @@
-"""Parse, flatten, validate and conform weather response bodies.
+"""Parse, flatten, validate and conform response bodies.
 
 The per-row JSON handling of a polling client is replaced by one
 ``from_json`` pass with a fixed schema: keys the loads do not read are
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meteomart.schemas import CORRUPT, MAX_LENGTH, PAYLOAD, STG_COLUMNS
+from meteomart.schemas import CONDITIONS, CORRUPT, MAX_LENGTH, PAYLOAD, STG_COLUMNS
 
 PARSED = "_payload"
 RAIN_PRESENT = "_rain_present"
@@ -25,29 +26,32 @@ REASONS = ["http_error", "unparseable", "bad_value", "missing_field", "too_long"
 OPTIONAL = ["wind_gust", "rain_1h", "snow_1h"]
 
 
-def parse_payloads(df: DataFrame, body: str = "body") -> DataFrame:
+def parse_payloads(df: DataFrame, body: str = "body", conditions: str = CONDITIONS) -> DataFrame:
     """Adds the parsed body as the struct column ``_payload``.
 
+    ``conditions`` is the key under which the feed lists sky conditions.
+
     The parse is the one generated row of a one-element array. A filter
     or projection above a generator cannot be rewritten into it, so
     Catalyst cannot copy the ``from_json`` call into every field that is
     read later: each body is parsed exactly once.
     """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    parsed = F.from_json(F.col(body), PAYLOAD, opts)
+    keys = T.StructType([T.StructField(conditions if f.name == CONDITIONS else f.name, f.dataType) for f in PAYLOAD.fields])
+    parsed = F.from_json(F.col(body), keys, opts).cast(PAYLOAD)
     return df.select("*", F.explode(F.array(parsed)).alias(PARSED))
 
 
 def _flat_fields(p: Column) -> list[Column]:
-    w0 = F.get(p["weather"], 0)
+    w0 = F.get(p[CONDITIONS], 0)
     main, wind, sys = p["main"], p["wind"], p["sys"]
     exprs = {
         "coord_lon": p["coord"]["lon"],
         "coord_lat": p["coord"]["lat"],
-        "weather_id": w0["id"],
-        "weather_main": w0["main"],
-        "weather_description": w0["description"],
-        "weather_icon": w0["icon"],
+        "condition_id": w0["id"],
+        "condition_main": w0["main"],
+        "condition_description": w0["description"],
+        "condition_icon": w0["icon"],
         "main_temp": main["temp"],
         "main_feels_like": main["feels_like"],
         "main_temp_min": main["temp_min"],
@@ -172,6 +176,6 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def stage(df: DataFrame, body: str = "body") -> DataFrame:
+def stage(df: DataFrame, body: str = "body", conditions: str = CONDITIONS) -> DataFrame:
     """Parse, flatten and flag: one row per payload with ``reason``."""
-    return with_reason(flatten_payloads(parse_payloads(df, body)))
+    return with_reason(flatten_payloads(parse_payloads(df, body, conditions)))

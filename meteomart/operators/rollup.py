@@ -27,7 +27,7 @@ def daily_rollup(facts: DataFrame, extra: list[str] | None = None) -> DataFrame:
             F.min("sunset_datetime_local").alias("sunset_datetime_local"),
         )
         .select(
-            surrogate_key("city_id", F.unix_date("date_local")).alias("weather_daily_id"),
+            surrogate_key("city_id", F.unix_date("date_local")).alias("rollup_id"),
             "*",
         )
     )

@@ -40,14 +40,14 @@ def publish_gaps(
     # the offset exceeds (min_offset - 1) hours, so later rows are local
     # days after last_day.
     horizon = (last_day - date(1970, 1, 1)).days * 86400 + 86400 - (min_offset - 1) * 3600
-    scoped = history.select("weather_id", "city_id", "datetime_unix").where(F.col("datetime_unix") < horizon)
+    scoped = history.select("observation_id", "city_id", "datetime_unix").where(F.col("datetime_unix") < horizon)
     j = with_city(scoped, cities, ["timezone"])
     day = local_date(epoch_to_local("datetime_unix", "timezone"))
     rows = j.where(offset_hours("timezone").between(min_offset, max_offset)).select(
-        "weather_id", "city_id", day.alias("date_local")
+        "observation_id", "city_id", day.alias("date_local")
     ).where(F.col("date_local") <= F.lit(last_day))
-    published = facts.select("weather_id").dropDuplicates().withColumn("_published", F.lit(True))
-    flagged = rows.join(published, "weather_id", "left")
+    published = facts.select("observation_id").dropDuplicates().withColumn("_published", F.lit(True))
+    flagged = rows.join(published, "observation_id", "left")
     return (
         flagged.groupBy("city_id", "date_local")
         .agg(

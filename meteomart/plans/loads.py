@@ -1,9 +1,9 @@
 """The seven loads as pure DataFrame functions.
 
-``load_dds_cities``, ``load_dds_weather_conditions``, ``load_cdm_dim_city``
-and ``load_cdm_dim_weather_condition`` return the whole new dimension;
-``load_dds_weather``, ``load_cdm_fact_weather`` and
-``load_cdm_fact_weather_daily`` return the rows to append. ``stg`` is an
+``load_dds_cities``, ``load_dds_conditions``, ``load_cdm_dim_city``
+and ``load_cdm_dim_condition`` return the whole new dimension;
+``load_dds_observations``, ``load_cdm_facts`` and
+``load_cdm_daily`` return the rows to append. ``stg`` is an
 accepted staging batch (see ``accept_runs``) with optional values filled.
 """
 
@@ -29,7 +29,7 @@ from meteomart.functions import (
 from meteomart.operators.incremental import collapse_polls, new_rows, upsert
 from meteomart.operators.joins import with_city
 from meteomart.operators.rollup import daily_rollup
-from meteomart.schemas import CDM_DAILY, CDM_FACT, DDS_WEATHER, DEFAULT_WAVES, MEASURES, STG_TO_MEASURE
+from meteomart.schemas import CDM_DAILY, CDM_FACT, DDS_OBSERVATIONS, DEFAULT_WAVES, MEASURES, STG_TO_MEASURE
 
 
 def city_rows(stg: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def city_rows(stg: DataFrame) -> DataFrame:
 def condition_rows(stg: DataFrame) -> DataFrame:
     return stg.select(
         "poll_seq",
-        F.col("weather_id").alias("weather_condition_id"),
-        F.col("weather_description").alias("weather_condition_name"),
-        F.col("weather_main").alias("main_weather_condition_name"),
+        "condition_id",
+        F.col("condition_description").alias("condition_name"),
+        F.col("condition_main").alias("main_condition_name"),
     )
 
 
@@ -60,10 +60,10 @@ def load_dds_cities(stg: DataFrame, cities: DataFrame) -> DataFrame:
     return upsert(cities, latest, "city_id")
 
 
-def load_dds_weather_conditions(stg: DataFrame, conditions: DataFrame) -> DataFrame:
+def load_dds_conditions(stg: DataFrame, conditions: DataFrame) -> DataFrame:
     """Upserts each condition's texts from its last poll."""
-    latest = collapse_polls(condition_rows(stg), "weather_condition_id", keep="last").drop("poll_seq")
-    return upsert(conditions, latest, "weather_condition_id")
+    latest = collapse_polls(condition_rows(stg), "condition_id", keep="last").drop("poll_seq")
+    return upsert(conditions, latest, "condition_id")
 
 
 def observation_rows(stg: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -72,9 +72,9 @@ def observation_rows(stg: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ``extra`` columns of ``stg`` are carried along after the history columns.
     """
     return stg.select(
-        surrogate_key("city_id", "dt").alias("weather_id"),
+        surrogate_key("city_id", "dt").alias("observation_id"),
         "city_id",
-        F.col("weather_id").alias("weather_condition_id"),
+        "condition_id",
         epoch_to_utc("dt").alias("datetime_utc"),
         F.col("dt").alias("datetime_unix"),
         *[F.col(s).alias(m) for s, m in STG_TO_MEASURE.items()],
@@ -83,14 +83,14 @@ def observation_rows(stg: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         epoch_to_utc("sys_sunset").alias("sunset_datetime_utc"),
         F.col("sys_sunset").alias("sunset_datetime_unix"),
         *extra,
-    ).select(*DDS_WEATHER.fieldNames(), *extra)
+    ).select(*DDS_OBSERVATIONS.fieldNames(), *extra)
 
 
-OBSERVED = ["poll_seq", "city_id", "dt", "weather_id", *STG_TO_MEASURE, "sys_sunrise", "sys_sunset"]
+OBSERVED = ["poll_seq", "city_id", "dt", *STG_TO_MEASURE, "condition_id", "sys_sunrise", "sys_sunset"]
 
 
-def load_dds_weather(stg: DataFrame, history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Observations not stored yet; the first poll of a (city, dt) wins.
+def load_dds_observations(stg: DataFrame, history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Observations not stored yet; the first poll of a (city, dt) wins, on a tie the lowest temperature.
 
     Only the columns the history keeps are carried into the collapse, which
     sorts and shuffles whole rows.
@@ -114,8 +114,8 @@ def load_cdm_dim_city(cities: DataFrame, dim: DataFrame) -> DataFrame:
     return upsert(dim, src, "city_id")
 
 
-def load_cdm_dim_weather_condition(conditions: DataFrame, dim: DataFrame) -> DataFrame:
-    return upsert(dim, conditions.select(*dim.columns), "weather_condition_id")
+def load_cdm_dim_condition(conditions: DataFrame, dim: DataFrame) -> DataFrame:
+    return upsert(dim, conditions.select(*dim.columns), "condition_id")
 
 
 def _as_of(as_of: datetime) -> datetime:
@@ -145,9 +145,9 @@ def utc_window(as_of: datetime, run_hour: int, waves: Mapping[int, tuple[int, in
 def fact_rows(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """History rows with the city's offset as local-time facts."""
     return joined.select(
-        "weather_id",
+        "observation_id",
         "city_id",
-        "weather_condition_id",
+        "condition_id",
         epoch_to_local("datetime_unix", "timezone").alias("datetime_local"),
         *MEASURES,
         epoch_to_local("sunrise_datetime_unix", "timezone").alias("sunrise_datetime_local"),
@@ -160,7 +160,7 @@ def _epoch(utc: datetime) -> int:
     return int(utc.replace(tzinfo=timezone.utc).timestamp())
 
 
-def load_cdm_fact_weather(
+def load_cdm_facts(
     history: DataFrame,
     cities: DataFrame,
     facts: DataFrame,
@@ -194,10 +194,10 @@ def load_cdm_fact_weather(
     published = facts.where(F.col("datetime_local").between(ntz_literal(lo), ntz_literal(hi)))
     if "local_date" in facts.columns:
         published = published.where(F.col("local_date").between(F.lit(lo.date()), F.lit(hi.date())))
-    return fact_rows(new_rows(picked, published, "weather_id"), extra)
+    return fact_rows(new_rows(picked, published, "observation_id"), extra)
 
 
-def load_cdm_fact_weather_daily(
+def load_cdm_daily(
     facts: DataFrame,
     dim_city: DataFrame,
     daily: DataFrame,

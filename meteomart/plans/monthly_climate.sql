@@ -20,8 +20,8 @@ WITH known AS (
   FROM known WHERE condition_id IS NOT NULL GROUP BY city_id, month, condition_id
 )
 SELECT m.city_id, m.month, m.days, m.mean_temperature, r.lowest, r.lowest_at, r.highest, r.highest_at, m.wet_days,
-  c.weather_condition_name AS condition
+  c.condition_name AS condition
 FROM months m
 JOIN reached r USING (city_id, month)
 LEFT JOIN ranked u ON u.city_id = m.city_id AND u.month = m.month AND u.place = 1
-LEFT JOIN stored_conditions c ON c.weather_condition_id = u.condition_id
+LEFT JOIN stored_conditions c(condition_id, condition_name) ON c.condition_id = u.condition_id

@@ -24,14 +24,14 @@ from meteomart.operators.rollup import daily_rollup
 from meteomart.plans.loads import (
     fact_rows,
     load_cdm_dim_city,
-    load_cdm_dim_weather_condition,
-    load_cdm_fact_weather,
-    load_cdm_fact_weather_daily,
+    load_cdm_dim_condition,
+    load_cdm_facts,
+    load_cdm_daily,
     load_dds_cities,
-    load_dds_weather,
-    load_dds_weather_conditions,
+    load_dds_observations,
+    load_dds_conditions,
 )
-from meteomart.schemas import CDM_DAILY, DEFAULT_WAVES
+from meteomart.schemas import CDM_DAILY, CONDITIONS, DEFAULT_WAVES
 from meteomart.sources.payloads import spread
 from meteomart.sources.tables import Warehouse
 
@@ -47,11 +47,11 @@ def ingest(
     root: str,
     on_invalid: str = "reject_run",
     report: bool = True,
+    conditions: str = CONDITIONS,
 ) -> dict[str, int]:
     """Stages ``payloads`` and loads cities, conditions and observations.
 
-    The staged batch is written once (it is read by three loads and by the
-    checks) and read back, which also cuts the lineage of the parse.
+    ``conditions`` is the key under which responses list sky conditions.
     With ``report``, returns row counts of what was written; counting the
     new observations costs one more pass, so it can be skipped.
     """
@@ -59,35 +59,44 @@ def ingest(
     wh.init_tables()
     # Redelivered copies repeat a line's poll_seq and body; the collapses
     # of the loads absorb them, so the raw bodies are not shuffled for it.
-    staged = stage(spread(payloads))
-    wh.replace(staged, "stg_weather")
-    stg = wh.read("stg_weather")
+    return load_staged(wh, stage(spread(payloads), conditions=conditions), on_invalid, report)
+
+
+def load_staged(wh: Warehouse, staged: DataFrame, on_invalid: str = "reject_run", report: bool = True) -> dict[str, int]:
+    """Loads a batch of staged lines, which must hold every collector run whole.
+
+    The batch is written once (it is read by three loads and by the checks)
+    and read back, which also cuts the lineage of the parse. Versions that
+    this process replaced are removed once newer ones follow.
+    """
+    wh.replace(staged, "stg_polls")
+    stg = wh.read("stg_polls")
     # The run checks aggregate the whole batch; their small result is
     # written once and reused by the three loads.
     wh.replace(problem_runs(stg), "stg_rejected_runs")
     accepted = default_optionals(accept_runs(stg, on_invalid, problems=wh.read("stg_rejected_runs")))
     cities = load_dds_cities(accepted, wh.read("dds_cities"))
-    conditions = load_dds_weather_conditions(accepted, wh.read("dds_weather_conditions"))
+    conditions = load_dds_conditions(accepted, wh.read("dds_conditions"))
     valid = stg.where(F.col("reason").isNull())
     bounds = valid.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
-    history = wh.read("dds_weather")
+    history = wh.read("dds_observations")
     if bounds["lo"] is not None:
         lo = datetime(1970, 1, 1) + timedelta(seconds=int(bounds["lo"]))
         hi = datetime(1970, 1, 1) + timedelta(seconds=int(bounds["hi"]))
         history = history.where(F.col("utc_date").between(F.lit(lo.date()), F.lit(hi.date())))
-    observations = load_dds_weather(accepted, history)
+    observations = load_dds_observations(accepted, history)
 
     wh.replace(cities, "dds_cities")
-    wh.replace(conditions, "dds_weather_conditions")
+    wh.replace(conditions, "dds_conditions")
     new_cities = wh.read("dds_cities")
     _require_empty(key_violations(new_cities, "city_id"), "dds_cities key")
-    _require_empty(key_violations(wh.read("dds_weather_conditions"), "weather_condition_id"),
-                   "dds_weather_conditions key")
+    _require_empty(key_violations(wh.read("dds_conditions"), "condition_id"),
+                   "dds_conditions key")
+    n_obs = observations.count() if report else None
+    wh.append(observations, "dds_observations")
+    wh.clean()
     if not report:
-        wh.append(observations, "dds_weather")
         return {}
-    n_obs = observations.count()
-    wh.append(observations, "dds_weather")
     return {"accepted": accepted.count(), "observations": n_obs, "cities": new_cities.count()}
 
 
@@ -109,22 +118,23 @@ def publish(
     wh.init_tables()
     wh.replace(load_cdm_dim_city(wh.read("dds_cities"), wh.read("cdm_dim_city")), "cdm_dim_city")
     wh.replace(
-        load_cdm_dim_weather_condition(
-            wh.read("dds_weather_conditions"), wh.read("cdm_dim_weather_condition")
+        load_cdm_dim_condition(
+            wh.read("dds_conditions"), wh.read("cdm_dim_condition")
         ),
-        "cdm_dim_weather_condition",
+        "cdm_dim_condition",
     )
-    facts = load_cdm_fact_weather(
-        wh.read("dds_weather"), wh.read("dds_cities"), wh.read("cdm_fact_weather"), as_of, run_hour, waves
+    facts = load_cdm_facts(
+        wh.read("dds_observations"), wh.read("dds_cities"), wh.read("cdm_facts"), as_of, run_hour, waves
     )
     n_facts = facts.count() if report else None
-    wh.append(facts, "cdm_fact_weather")
-    daily = load_cdm_fact_weather_daily(
-        wh.read("cdm_fact_weather"), wh.read("cdm_dim_city"), wh.read("cdm_fact_weather_daily"),
+    wh.append(facts, "cdm_facts")
+    daily = load_cdm_daily(
+        wh.read("cdm_facts"), wh.read("cdm_dim_city"), wh.read("cdm_daily"),
         as_of, run_hour, waves,
     )
     n_daily = daily.count() if report else None
-    wh.append(daily, "cdm_fact_weather_daily")
+    wh.append(daily, "cdm_daily")
+    wh.clean()
     return {"facts": n_facts, "daily": n_daily} if report else {}
 
 
@@ -163,7 +173,7 @@ def publish_range(
     published = facts.where(
         local_date("datetime_local").between(F.lit(start - timedelta(days=1)), F.lit(end + timedelta(days=1)))
     )
-    new_facts = fact_rows(new_rows(picked, published, "weather_id"))
+    new_facts = fact_rows(new_rows(picked, published, "observation_id"))
 
     dim_hours = cities.select("city_id", offset_hours("timezone").alias("utc_offset"))
     in_range = facts.where(local_date("datetime_local").between(F.lit(first_day), F.lit(last_day)))
@@ -182,5 +192,5 @@ def publish_range(
 def orphan_rows(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
     """Facts whose city or condition is missing from its dimension."""
     by_city = orphans(facts, cities, "city_id").withColumn("missing", F.lit("city"))
-    by_cond = orphans(facts, conditions, "weather_condition_id").withColumn("missing", F.lit("condition"))
+    by_cond = orphans(facts, conditions, "condition_id").withColumn("missing", F.lit("condition"))
     return by_city.unionByName(by_cond)

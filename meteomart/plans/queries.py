@@ -1,7 +1,7 @@
 """Named jobs over a folder of input tables, one function per job.
 
 Each takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``weather_payloads`` (landed responses) and the warehouse state that
+one ``<feed>_payloads`` (landed responses) and the warehouse state that
 existed before them (``stored_cities``, ``stored_conditions``,
 ``stored_observations``, ``stored_facts``, ``stored_daily``), plus the
 ``publish_runs`` log, each as ``<name>.parquet``. They return DataFrames;
@@ -25,30 +25,21 @@ from meteomart.operators.checks import missing_references, key_violations as fin
 from meteomart.operators.incremental import accept_runs, dedupe_landed, new_rows, problem_runs
 from meteomart.operators.payloads import default_optionals, stage, validate_payloads
 from meteomart.plans import audits
+from meteomart.plans.inputs import SEEDS, landing, read_input, read_landing
 from meteomart.plans.loads import (
     load_cdm_dim_city,
-    load_cdm_dim_weather_condition,
-    load_cdm_fact_weather,
-    load_cdm_fact_weather_daily,
+    load_cdm_dim_condition,
+    load_cdm_facts,
+    load_cdm_daily,
     load_dds_cities,
-    load_dds_weather,
-    load_dds_weather_conditions,
+    load_dds_observations,
+    load_dds_conditions,
 )
 from meteomart.plans.pipeline import ingest, orphan_rows, publish, publish_range as range_publish
-from meteomart.schemas import (
-    CDM_DAILY,
-    CDM_DIM_CITY,
-    CDM_DIM_CONDITION,
-    CDM_FACT,
-    DDS_CITIES,
-    DDS_CONDITIONS,
-    DDS_WEATHER,
-    DEFAULT_WAVES,
-    STG,
-)
+from meteomart.schemas import CDM_DAILY, CDM_DIM_CITY, CDM_DIM_CONDITION, DDS_OBSERVATIONS, DEFAULT_WAVES, STG
 from meteomart.session import checkpoint_dir, scratch_root
 from meteomart.sources import fs
-from meteomart.sources.payloads import read_landed_table, spread
+from meteomart.sources.payloads import spread
 from meteomart.sources.tables import Warehouse
 
 LAST_PUBLISHED_DAY = date(2024, 3, 1)
@@ -56,25 +47,6 @@ RUN_17 = datetime(2024, 3, 2, 17, 15, 0)
 RUN_22 = datetime(2024, 3, 2, 22, 15, 0)
 RANGE_FIRST = date(2024, 3, 2)
 
-# The stored tables and the warehouse tables they seed.
-SEEDS = {
-    "stored_cities": ("dds_cities", DDS_CITIES),
-    "stored_conditions": ("dds_weather_conditions", DDS_CONDITIONS),
-    "stored_observations": ("dds_weather", DDS_WEATHER),
-    "stored_facts": ("cdm_fact_weather", CDM_FACT),
-    "stored_daily": ("cdm_fact_weather_daily", CDM_DAILY),
-}
-
-
-def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table, cast to the warehouse schema when it is a stored one."""
-    df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
-    if name in SEEDS:
-        schema = SEEDS[name][1]
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return df
-
-
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line, parsed and flagged, with lineage cut.
 
@@ -85,8 +57,8 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     reliable checkpoint in the shared folder, like a staging table).
     """
     checkpoint_dir(spark)
-    landed = spread(read_landed_table(spark, f"{tables_dir}/weather_payloads.parquet"))
-    return stage(landed).drop("body").checkpoint()
+    landed, conditions = read_landing(spark, tables_dir)
+    return stage(spread(landed), conditions=conditions).drop("body").checkpoint()
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +98,7 @@ def rejected_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _loaded_dims(spark: SparkSession, tables_dir: str, accepted: DataFrame):
     cities = load_dds_cities(accepted, read_input(spark, tables_dir, "stored_cities"))
-    conditions = load_dds_weather_conditions(accepted, read_input(spark, tables_dir, "stored_conditions"))
+    conditions = load_dds_conditions(accepted, read_input(spark, tables_dir, "stored_conditions"))
     return cities, conditions
 
 
@@ -143,7 +115,7 @@ def dds_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dds_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows the accepted runs add: unseen (city, dt), first poll wins."""
     accepted = _accepted(spark, tables_dir)
-    return load_dds_weather(accepted, _near(read_input(spark, tables_dir, "stored_observations"), accepted))
+    return load_dds_observations(accepted, _near(read_input(spark, tables_dir, "stored_observations"), accepted))
 
 
 def cdm_dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +127,7 @@ def cdm_dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdm_dim_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart's condition dimension."""
     empty = spark.createDataFrame([], CDM_DIM_CONDITION)
-    return load_cdm_dim_weather_condition(dds_conditions(spark, tables_dir), empty)
+    return load_cdm_dim_condition(dds_conditions(spark, tables_dir), empty)
 
 
 class _Replay:
@@ -173,7 +145,7 @@ class _Replay:
         self.cities = cities.checkpoint()
         self.conditions = conditions
         # The rows an ingest would append: materialized once, like the append.
-        self.new_history = load_dds_weather(accepted, _near(stored, accepted)).checkpoint()
+        self.new_history = load_dds_observations(accepted, _near(stored, accepted)).checkpoint()
         self.history = stored.unionByName(self.new_history)
         self.facts = read_input(spark, tables_dir, "stored_facts")
         self.daily = read_input(spark, tables_dir, "stored_daily")
@@ -182,7 +154,7 @@ class _Replay:
 
 def _wave(spark: SparkSession, tables_dir: str, as_of: datetime, hour: int) -> DataFrame:
     r = _Replay(spark, tables_dir)
-    return load_cdm_fact_weather(r.history, r.cities, r.facts, as_of, hour)
+    return load_cdm_facts(r.history, r.cities, r.facts, as_of, hour)
 
 
 def cdm_fact_wave_17(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,12 +172,12 @@ def cdm_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _Replay(spark, tables_dir)
     # Each run's appends are materialized before the next step reads them,
     # as they would be written to the mart.
-    f17 = load_cdm_fact_weather(r.history, r.cities, r.facts, RUN_17, 17).checkpoint()
+    f17 = load_cdm_facts(r.history, r.cities, r.facts, RUN_17, 17).checkpoint()
     facts17 = r.facts.unionByName(f17)
-    d17 = load_cdm_fact_weather_daily(facts17, r.dim_city, r.daily, RUN_17, 17).checkpoint()
-    f22 = load_cdm_fact_weather(r.history, r.cities, facts17, RUN_22, 22).checkpoint()
+    d17 = load_cdm_daily(facts17, r.dim_city, r.daily, RUN_17, 17).checkpoint()
+    f22 = load_cdm_facts(r.history, r.cities, facts17, RUN_22, 22).checkpoint()
     facts22 = facts17.unionByName(f22)
-    d22 = load_cdm_fact_weather_daily(facts22, r.dim_city, r.daily.unionByName(d17), RUN_22, 22)
+    d22 = load_cdm_daily(facts22, r.dim_city, r.daily.unionByName(d17), RUN_22, 22)
     return d17.unionByName(d22)
 
 
@@ -231,11 +203,11 @@ def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checks = [
         ("stored_cities", ["city_id"]),
-        ("stored_conditions", ["weather_condition_id"]),
-        ("stored_observations", ["weather_id"]),
+        ("stored_conditions", ["condition_id"]),
+        ("stored_observations", ["observation_id"]),
         ("stored_observations", ["city_id", "datetime_unix"]),
-        ("stored_facts", ["weather_id"]),
-        ("stored_daily", ["weather_daily_id"]),
+        ("stored_facts", ["observation_id"]),
+        ("stored_daily", ["rollup_id"]),
         ("stored_daily", ["city_id", "date_local"]),
     ]
     parts = []
@@ -244,7 +216,7 @@ def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(v.select(F.lit(table).alias("table"), F.to_json(F.struct(*keys)).alias("key"), "rows"))
     good, _ = validate_payloads(_staged(spark, tables_dir), on_invalid="quarantine")
     v = find_key_violations(good, ["run_id", "city_id"])
-    parts.append(v.select(F.lit("weather_payloads").alias("table"),
+    parts.append(v.select(F.lit("payloads").alias("table"),
                           F.to_json(F.struct("run_id", "city_id")).alias("key"), "rows"))
     out = parts[0]
     for p in parts[1:]:
@@ -258,7 +230,7 @@ def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cities, conditions = _loaded_dims(spark, tables_dir, accepted)
     facts = read_input(spark, tables_dir, "stored_facts")
     return orphan_rows(facts, cities, conditions).select(
-        "weather_id", "city_id", "weather_condition_id", "missing"
+        "observation_id", "city_id", "condition_id", "missing"
     )
 
 
@@ -345,7 +317,7 @@ def unpublished_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = bounded_broadcast(audits.unserved_cities(cities).select("city_id"))
     lines = accepted.join(ids, "city_id", "left_semi")
     held = stored.join(ids, "city_id", "left_semi")
-    history = held.unionByName(load_dds_weather(lines, _near(held, accepted)))
+    history = held.unionByName(load_dds_observations(lines, _near(held, accepted)))
     return audits.unpublished_cities(cities, history)
 
 
@@ -360,7 +332,7 @@ def seeded_warehouse(spark: SparkSession, tables_dir: str, name: str) -> Warehou
     """A new warehouse under the checkpoint folder, holding the stored state."""
     wh = Warehouse(spark, scratch_root(spark, name))
     for stored, (table, _) in SEEDS.items():
-        wh.seed(table, read_input(spark, tables_dir, stored))
+        wh.replace(read_input(spark, tables_dir, stored), table)
     wh.init_tables()
     return wh
 
@@ -369,11 +341,11 @@ def warehouse_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed line, publish both runs of 2024-03-02, and
     return the daily table as stored afterwards."""
     wh = seeded_warehouse(spark, tables_dir, "end-to-end")
-    landed = read_landed_table(spark, f"{tables_dir}/weather_payloads.parquet")
-    ingest(spark, landed, wh.root, on_invalid="reject_run", report=False)
+    landed, conditions = read_landing(spark, tables_dir)
+    ingest(spark, landed, wh.root, on_invalid="reject_run", report=False, conditions=conditions)
     publish(spark, wh.root, RUN_17, report=False)
     publish(spark, wh.root, RUN_22, report=False)
-    return wh.read("cdm_fact_weather_daily").select(*CDM_DAILY.fieldNames())
+    return wh.read("cdm_daily").select(*CDM_DAILY.fieldNames())
 
 
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,10 +353,10 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meteomart.streaming import ingest_stream as run_stream
 
     wh = seeded_warehouse(spark, tables_dir, "stream")
-    table = f"{tables_dir}/weather_payloads.parquet"
-    source, glob = (table, None) if fs.is_dir(spark, table) else (tables_dir, "weather_payloads.parquet")
-    run_stream(spark, source, wh.root, wh.root + "/_stream_checkpoint", glob=glob)
-    return wh.read("dds_weather").select(*DDS_WEATHER.fieldNames())
+    table = landing(spark, tables_dir)
+    source, glob = (table.path, None) if fs.is_dir(spark, table.path) else (tables_dir, table.file)
+    run_stream(spark, source, wh.root, wh.root + "/_stream_checkpoint", glob=glob, conditions=table.conditions)
+    return wh.read("dds_observations").select(*DDS_OBSERVATIONS.fieldNames())
 
 
 def broken_references(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from meteomart.functions import epoch_to_local, local_date, offset_hours
 from meteomart.operators.joins import with_city
 from meteomart.operators.rollup import daily_rollup
+from meteomart.plans.inputs import read_input
 from meteomart.schemas import DAILY_MEASURES, MEASURES
 from meteomart.session import scratch_root
-from meteomart.sources import fs
 from meteomart.sources.tables import Warehouse
 
-FACTS, ROLLUPS = "cdm_fact_weather", "cdm_fact_weather_daily"
+FACTS, ROLLUPS = "cdm_facts", "cdm_daily"
 SUN = ["sunrise_datetime_local", "sunset_datetime_local"]
 LAST_PUBLISHED_DAY = date(2024, 3, 1)
 
@@ -55,9 +55,9 @@ def publishable_facts(history: DataFrame, cities: DataFrame, waves: DataFrame, l
     rows = with_city(history.where(F.col("datetime_unix") < end), served, ["timezone"])
     local = lambda name: epoch_to_local(name, "timezone")
     return rows.select(
-        "weather_id",
+        "observation_id",
         "city_id",
-        "weather_condition_id",
+        "condition_id",
         local("datetime_unix").alias("datetime_local"),
         *MEASURES,
         local("sunrise_datetime_unix").alias("sunrise_datetime_local"),
@@ -65,23 +65,26 @@ def publishable_facts(history: DataFrame, cities: DataFrame, waves: DataFrame, l
     ).where(local_date("datetime_local") <= F.lit(last_day))
 
 
-def rebuild_mart(mart: Warehouse, history: DataFrame, cities: DataFrame, daily: DataFrame, waves: DataFrame, last_day: date) -> DataFrame:
-    """Empties the facts and rollups of ``mart``, fills them from the whole history, and reports each city-day.
+def rebuild_mart(mart: Warehouse, history: DataFrame, cities: DataFrame, waves: DataFrame, last_day: date) -> DataFrame:
+    """Empties the facts and rollups of ``mart``, fills them from the whole history, and returns the new rollups.
+
+    Publish runs go on from the refilled tables. Readers see the old tables, then
+    empty ones, then the new ones; a call that failed is simply repeated. What
+    this process wrote and the call replaced is removed at the end.
+    """
+    mart.reset([FACTS, ROLLUPS])
+    mart.replace(publishable_facts(history, cities, waves, last_day), FACTS)
+    mart.replace(daily_rollup(mart.read(FACTS)), ROLLUPS)
+    mart.clean([FACTS, ROLLUPS], keep=0)
+    return mart.read(ROLLUPS)
+
+
+def rollup_changes(rollups: DataFrame, facts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each city-day of new ``rollups`` or stored ones (``daily``), with the number of its facts.
 
-    ``mart`` lies in a folder of its own. It starts with the rollups ``daily``;
-    each step writes a new version, and the versions that this call replaced
-    are removed at the end, so a failed call leaves the last whole version.
     ``change`` is ``added``, ``revised``, ``same``, or ``dropped`` for a stored
     rollup without facts. Stored rollups without city or date are left out.
     """
-    spark = daily.sparkSession
-    replaced = [mart.write_version(daily, ROLLUPS)]
-    replaced += [mart.write_version(spark.createDataFrame([], mart.schema(name)), name) for name in (FACTS, ROLLUPS)]
-    facts = spark.read.parquet(mart.write_version(publishable_facts(history, cities, waves, last_day), FACTS))
-    rollups = spark.read.parquet(mart.write_version(daily_rollup(facts), ROLLUPS))
-    for path in replaced:
-        fs.remove_dir(spark, path)
-
     keyed = daily.where(F.col("city_id").isNotNull() & F.col("date_local").isNotNull())
     counts = facts.groupBy("city_id", local_date("datetime_local").alias("date_local")).agg(F.count("*").alias("facts"))
     change = (
@@ -101,8 +104,9 @@ def rebuild_mart(mart: Warehouse, history: DataFrame, cities: DataFrame, daily:
 
 def mart_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mends missed runs, late rows and stale rollups of the stored mart, in a new copy of it."""
-    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
-    mart = Warehouse(spark, scratch_root(spark, "mart-rebuild"))
-    return rebuild_mart(
-        mart, read("stored_observations"), read("stored_cities"), read("stored_daily"), read("publish_waves"), LAST_PUBLISHED_DAY
-    )
+    read = lambda name: read_input(spark, tables_dir, name)
+    mart, daily = Warehouse(spark, scratch_root(spark, "mart-rebuild")), read("stored_daily")
+    mart.replace(read("stored_facts"), FACTS)
+    mart.replace(daily, ROLLUPS)
+    rollups = rebuild_mart(mart, read("stored_observations"), read("stored_cities"), read("publish_waves"), LAST_PUBLISHED_DAY)
+    return rollup_changes(rollups, mart.read(FACTS), daily)

@@ -151,15 +151,15 @@ def replay_facts(
     hi_sec = int((hi - ALWAYS).total_seconds())
     stored_history = stored_history.where(F.col("datetime_unix").between(lo_sec, hi_sec))
     facts = facts.where(F.col("datetime_local").between(ntz_literal(lo), ntz_literal(hi)))
-    obs_cols = ["weather_id", *STG_TO_MEASURE, "sys_sunrise", "sys_sunset"]
+    obs_cols = ["condition_id", *STG_TO_MEASURE, "sys_sunrise", "sys_sunset"]
     first = lines.groupBy("city_id", "dt").agg(
         F.min(F.struct("landed_at", "poll_seq", *obs_cols)).alias("_first")
     )
     stored_keys = stored_history.select("city_id", F.col("datetime_unix").alias("dt"))
     fresh = new_rows(first, stored_keys, ["city_id", "dt"]).select(
-        surrogate_key("city_id", "dt").alias("weather_id"),
+        surrogate_key("city_id", "dt").alias("observation_id"),
         "city_id",
-        F.col("_first.weather_id").alias("weather_condition_id"),
+        F.col("_first.condition_id").alias("condition_id"),
         F.col("dt").alias("datetime_unix"),
         *[F.col("_first")[s].alias(m) for s, m in STG_TO_MEASURE.items()],
         F.col("_first.sys_sunrise").alias("sunrise_datetime_unix"),
@@ -168,10 +168,10 @@ def replay_facts(
     )
     fresh = first_run_after(fresh, ok, "_landed").drop("_landed")
     old = stored_history.select(
-        "weather_id", "city_id", "weather_condition_id", "datetime_unix", *MEASURES,
+        "observation_id", "city_id", "condition_id", "datetime_unix", *MEASURES,
         "sunrise_datetime_unix", "sunset_datetime_unix", ntz_literal(ALWAYS).alias("visible_at"),
     )
-    history = new_rows(old.unionByName(fresh), facts.select("weather_id"), "weather_id")
+    history = new_rows(old.unionByName(fresh), facts.select("observation_id"), "observation_id")
     history = history.where(F.col("visible_at").isNotNull())
 
     timeline = offset_timeline(
@@ -179,7 +179,9 @@ def replay_facts(
         lines.select("city_id", "poll_seq", "timezone", to_utc_wallclock("landed_at").alias("landed_at")),
         ok,
     )
-    offsets = timeline.select("city_id", "timezone").distinct()
+    # Few rows a city: broadcast while they are few in all, so that a city with very many observations isn't one task's work.
+    timeline = bounded_broadcast(timeline.checkpoint())
+    offsets = bounded_broadcast(timeline.select("city_id", "timezone").distinct())
     cand = history.join(offsets, "city_id", "inner")
     cand = cand.withColumn("hours", offset_hours("timezone")).withColumn(
         "date_local", local_date(epoch_to_local("datetime_unix", "timezone"))
@@ -189,17 +191,17 @@ def replay_facts(
     valid = cand.join(timeline, ["city_id", "timezone"], "inner").where(
         (F.col("from_at") <= F.col("run_at")) & (F.col("run_at") < F.col("to_at"))
     )
-    rest = ["city_id", "weather_condition_id", "datetime_unix", "timezone", *MEASURES,
+    rest = ["city_id", "condition_id", "datetime_unix", "timezone", *MEASURES,
             "sunrise_datetime_unix", "sunset_datetime_unix"]
-    chosen = valid.groupBy("weather_id").agg(
+    chosen = valid.groupBy("observation_id").agg(
         F.min(F.struct("run_at", "run_id", *rest)).alias("_pick")
-    ).select("weather_id", "_pick.*")
+    ).select("observation_id", "_pick.*")
     return chosen.select(
         "run_id",
         "run_at",
-        "weather_id",
+        "observation_id",
         "city_id",
-        "weather_condition_id",
+        "condition_id",
         epoch_to_local("datetime_unix", "timezone").alias("datetime_local"),
         *MEASURES,
         epoch_to_local("sunrise_datetime_unix", "timezone").alias("sunrise_datetime_local"),
@@ -266,7 +268,7 @@ def replay_daily(
     chosen = j.select("city_id", "date_local", run_at.alias("run_at"), run_id.alias("run_id")).where(
         F.col("run_at").isNotNull()
     )
-    covered = published.join(chosen, ["city_id", "date_local"], "inner").where(
+    covered = published.join(bounded_broadcast(chosen.checkpoint()), ["city_id", "date_local"], "inner").where(
         F.col("pub_at") <= F.col("run_at")
     )
     rolled = daily_rollup(covered.select(*CDM_FACT.fieldNames(), "run_id", "run_at"), extra=["run_id", "run_at"])

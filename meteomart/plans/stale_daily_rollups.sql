@@ -24,7 +24,7 @@ with fm as (
 ), j as (
   select coalesce(fm.city_id, d.city_id) as city_id,
          coalesce(fm.date_local, d.date_local) as date_local,
-         fm.facts, d.weather_daily_id is not null as has_stored, fm.facts is not null as has_facts,
+         fm.facts, d.rollup_id is not null as has_stored, fm.facts is not null as has_facts,
          (fm.temperature_daily is distinct from d.temperature_daily
            or fm.temperature_feels_like_daily is distinct from d.temperature_feels_like_daily
            or fm.temperature_min_daily is distinct from d.temperature_min_daily
@@ -42,7 +42,7 @@ with fm as (
            or fm.precipitation_snow_daily is distinct from d.precipitation_snow_daily
            or fm.sunrise_datetime_local is distinct from d.sunrise_datetime_local
            or fm.sunset_datetime_local is distinct from d.sunset_datetime_local) as differs
-  from fm full outer join stored_daily d
+  from fm full outer join stored_daily d(rollup_id)
     on fm.city_id is not distinct from d.city_id and fm.date_local is not distinct from d.date_local
 )
 select city_id::bigint as city_id, date_local,

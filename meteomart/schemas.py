@@ -36,6 +36,8 @@ MEASURES = [
 DAILY_MEASURES = [m + "_daily" for m in MEASURES]
 
 CORRUPT = "_corrupt_record"
+# The key that lists a response's sky conditions, unless a feed names it otherwise.
+CONDITIONS = "conditions"
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -46,7 +48,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 PAYLOAD = _struct(
     ("coord", _struct(("lon", DEC), ("lat", DEC))),
     (
-        "weather",
+        CONDITIONS,
         T.ArrayType(_struct(("id", LONG), ("main", STR), ("description", STR), ("icon", STR))),
     ),
     (
@@ -92,10 +94,10 @@ LANDED = _struct(
 STG_COLUMNS = [
     ("coord_lon", DEC),
     ("coord_lat", DEC),
-    ("weather_id", LONG),
-    ("weather_main", STR),
-    ("weather_description", STR),
-    ("weather_icon", STR),
+    ("condition_id", LONG),
+    ("condition_main", STR),
+    ("condition_description", STR),
+    ("condition_icon", STR),
     ("main_temp", DEC),
     ("main_feels_like", DEC),
     ("main_temp_min", DEC),
@@ -150,13 +152,16 @@ STG_TO_MEASURE = dict(
 
 # Maximum text lengths of the staging columns (characters).
 MAX_LENGTH = {
-    "weather_main": 100,
-    "weather_description": 500,
-    "weather_icon": 3,
+    "condition_main": 100,
+    "condition_description": 500,
+    "condition_icon": 3,
     "sys_country": 2,
     "city_name": 100,
 }
 
+# Staged lines of collector runs that may not have landed whole yet.
+STG_WAITING = _struct(*[(f.name, f.dataType) for f in STG_TABLE.fields], ("fetched_at", T.TimestampType()), ("landed_at", T.TimestampType()))
+
 # Runs of the staged batch that a run-by-run load rejects, with the problem.
 # ``solo_seq`` is the poll_seq of a line without a run, which is its own run.
 STG_REJECTED = _struct(("run_id", LONG), ("solo_seq", LONG), ("problem", STR))
@@ -170,14 +175,14 @@ DDS_CITIES = _struct(
     ("timezone", INT),
 )
 DDS_CONDITIONS = _struct(
-    ("weather_condition_id", LONG),
-    ("weather_condition_name", STR),
-    ("main_weather_condition_name", STR),
+    ("condition_id", LONG),
+    ("condition_name", STR),
+    ("main_condition_name", STR),
 )
-DDS_WEATHER = _struct(
-    ("weather_id", LONG),
+DDS_OBSERVATIONS = _struct(
+    ("observation_id", LONG),
     ("city_id", LONG),
-    ("weather_condition_id", LONG),
+    ("condition_id", LONG),
     ("datetime_utc", NTZ),
     ("datetime_unix", LONG),
     *[(m, DEC) for m in MEASURES],
@@ -196,16 +201,16 @@ CDM_DIM_CITY = _struct(
 )
 CDM_DIM_CONDITION = DDS_CONDITIONS
 CDM_FACT = _struct(
-    ("weather_id", LONG),
+    ("observation_id", LONG),
     ("city_id", LONG),
-    ("weather_condition_id", LONG),
+    ("condition_id", LONG),
     ("datetime_local", NTZ),
     *[(m, DEC) for m in MEASURES],
     ("sunrise_datetime_local", NTZ),
     ("sunset_datetime_local", NTZ),
 )
 CDM_DAILY = _struct(
-    ("weather_daily_id", LONG),
+    ("rollup_id", LONG),
     ("city_id", LONG),
     ("date_local", T.DateType()),
     *[(m, DEC) for m in DAILY_MEASURES],
@@ -215,19 +220,19 @@ CDM_DAILY = _struct(
 
 # Warehouse tables: name -> (schema, primary key, partition column or None).
 TABLES: dict[str, tuple[T.StructType, list[str], str | None]] = {
-    "stg_weather": (STG_TABLE, [], None),
+    "stg_polls": (STG_TABLE, [], None),
     "stg_rejected_runs": (STG_REJECTED, [], None),
+    "stg_waiting": (STG_WAITING, [], None),
     "dds_cities": (DDS_CITIES, ["city_id"], None),
-    "dds_weather_conditions": (DDS_CONDITIONS, ["weather_condition_id"], None),
-    "dds_weather": (DDS_WEATHER, ["weather_id"], "utc_date"),
+    "dds_conditions": (DDS_CONDITIONS, ["condition_id"], None),
+    "dds_observations": (DDS_OBSERVATIONS, ["observation_id"], "utc_date"),
     "cdm_dim_city": (CDM_DIM_CITY, ["city_id"], None),
-    "cdm_dim_weather_condition": (CDM_DIM_CONDITION, ["weather_condition_id"], None),
-    "cdm_fact_weather": (CDM_FACT, ["weather_id"], "local_date"),
-    "cdm_fact_weather_daily": (CDM_DAILY, ["weather_daily_id"], "date_local"),
+    "cdm_dim_condition": (CDM_DIM_CONDITION, ["condition_id"], None),
+    "cdm_facts": (CDM_FACT, ["observation_id"], "local_date"),
+    "cdm_daily": (CDM_DAILY, ["rollup_id"], "date_local"),
 }
-STAGING = ["stg_weather", "stg_rejected_runs"]
-DIMENSIONS = ["dds_cities", "dds_weather_conditions", "cdm_dim_city", "cdm_dim_weather_condition"]
-HISTORIES = ["dds_weather", "cdm_fact_weather", "cdm_fact_weather_daily"]
+# The tables that publish runs fill.
+MART = [name for name in TABLES if name.startswith("cdm_")]
 
 # Default publish waves: UTC run hour -> inclusive range of whole-hour offsets.
 DEFAULT_WAVES: dict[int, tuple[int, int]] = {17: (7, 12), 22: (2, 6)}

@@ -1,4 +1,4 @@
-"""Sources of landed weather responses."""
+"""Sources of landed responses."""
 
 from __future__ import annotations
 

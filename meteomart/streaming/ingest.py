@@ -1,19 +1,25 @@
-"""Continuous ingest: each micro-batch of newly landed lines is one ``ingest``.
+"""Continuous ingest: micro-batches of newly landed lines, loaded one whole collector run after the other.
 
-The warehouse tables themselves are the state: every load anti-joins
-against what is stored, so a micro-batch replayed after a failure adds
-nothing twice, and no streaming state store or watermark is needed. A
-batch equals the batch job when every collector run arrives whole and in
-``poll_seq`` order; a run split across micro-batches is checked per part.
+The warehouse tables themselves are the state: every load anti-joins against
+what is stored, so a micro-batch replayed after a failure adds nothing twice.
+Whether a run is accepted depends on all of its lines, and these may land in
+several files. So staged lines wait in a table of the warehouse until their run
+had time to land, and runs are loaded in the order in which they were fetched:
+the result doesn't depend on how the lines were cut into files and batches.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.plans.pipeline import ingest
-from meteomart.schemas import LANDED
+from meteomart.operators.payloads import conform, stage
+from meteomart.plans.pipeline import load_staged
+from meteomart.schemas import CONDITIONS, LANDED, STG_WAITING
+from meteomart.sources.payloads import spread
+from meteomart.sources.tables import Warehouse
 
 
 def landed_stream(
@@ -51,6 +57,17 @@ def landed_stream(
     )
 
 
+def whole_runs(lines: DataFrame, wait: timedelta) -> DataFrame:
+    """Adds ``whole``: the line's run was fetched ``wait`` or longer before the newest landing.
+
+    Lines without a run or fetch time are runs of their own.
+    """
+    now = lines.agg(F.max("landed_at")).first()[0]
+    runs = lines.where(F.col("run_id").isNotNull()).groupBy(F.col("run_id").alias("_run")).agg(F.max("fetched_at").alias("_fetched"))
+    due = F.coalesce(F.col("_fetched") <= F.lit(now) - F.lit(wait), F.lit(True)) if now else F.lit(True)
+    return lines.join(runs, F.col("run_id") == F.col("_run"), "left").withColumn("whole", due).drop("_run", "_fetched")
+
+
 def ingest_stream(
     spark: SparkSession,
     source: str,
@@ -61,20 +78,38 @@ def ingest_stream(
     max_files: int | None = None,
     available_now: bool = True,
     glob: str | None = None,
+    conditions: str = CONDITIONS,
+    wait: timedelta = timedelta(hours=1),
+    finish: bool = True,
 ):
-    """Runs ``ingest`` on each micro-batch of new files under ``source``.
+    """Loads new files under ``source`` in micro-batches; files already loaded aren't read again.
 
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running and the started query is returned.
+    ``wait`` is how long after its fetch a run's last line may land; lines that
+    land later are judged as a run of their own. With ``available_now`` the
+    query processes what has landed and stops, and with ``finish`` the runs
+    that still wait are then loaded as they are; otherwise the next call goes on
+    with them. Without ``available_now`` the started query is returned.
     """
     stream = landed_stream(spark, source, fmt, max_files, glob)
+    wh = Warehouse(spark, root)
+    wh.init_tables()
+
+    def load_whole(lines: DataFrame, wait: timedelta) -> None:
+        judged = whole_runs(lines, wait)
+        due = judged.where("whole")
+        if due.limit(1).count():
+            load_staged(wh, due, on_invalid, report=False)
+            wh.replace(judged.where(~F.col("whole")), "stg_waiting")
 
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        ingest(batch.sparkSession, batch, root, on_invalid, report=False)
+    def load(batch: DataFrame, number: int) -> None:
+        wh.replace(wh.read("stg_waiting").unionByName(conform(stage(spread(batch), conditions=conditions), STG_WAITING)), "stg_waiting")
+        load_whole(wh.read("stg_waiting"), wait)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        if finish:
+            load_whole(wh.read("stg_waiting"), timedelta(0))
     return query

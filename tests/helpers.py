@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import copy
+import glob
 import json
+import os
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -13,7 +15,7 @@ from meteomart.schemas import LANDED
 # A made-up response for a city at UTC+7; tests vary copies of it.
 BASE = {
     "coord": {"lon": 92.8, "lat": 56.0},
-    "weather": [
+    "conditions": [
         {"id": 500, "main": "Rain", "description": "light rain", "icon": "10n"},
         {"id": 701, "main": "Mist", "description": "mist", "icon": "50n"},
     ],
@@ -33,6 +35,17 @@ BASE = {
 }
 
 
+def landing_file(folder: str) -> str:
+    """The path of the one ``<feed>_payloads`` table in a folder."""
+    (path,) = glob.glob(f"{folder}/*_payloads.parquet")
+    return path
+
+
+def conditions_key(folder: str) -> str:
+    """The key under which the responses of a folder's landing table list conditions."""
+    return os.path.basename(landing_file(folder)).removesuffix("_payloads.parquet")
+
+
 def body(**changes) -> dict:
     """A copy of ``BASE`` with dotted-path changes; ``None`` removes a key."""
     b = copy.deepcopy(BASE)

@@ -45,7 +45,7 @@ def _facts(spark, rows):
 def test_stale_missing_and_orphan_days(spark):
     t = datetime(2024, 3, 1, 10, 0)
     facts = _facts(spark, [(1, 1, t), (2, 2, t), (3, 3, t), (4, None, t)])
-    facts = facts.withColumn("temperature", facts["weather_id"].cast("decimal(10,4)"))
+    facts = facts.withColumn("temperature", facts["observation_id"].cast("decimal(10,4)"))
     good = (10, 1, date(2024, 3, 1), Decimal("1.0000")) + (None,) * 14 + (t, t)
     stale = (11, 2, date(2024, 3, 1), Decimal("9.0000")) + (None,) * 14 + (t, t)
     orphan = (12, 5, date(2024, 3, 1), None) + (None,) * 14 + (t, t)
@@ -58,10 +58,10 @@ def test_stale_missing_and_orphan_days(spark):
 def test_gaps_separate_missed_days_from_late_rows(spark):
     hist = spark.createDataFrame(
         [(1, 1, 1709280000), (2, 1, 1709283600), (3, 1, 1709366400), (4, 2, 1709280000), (5, 9, 1709280000)],
-        "weather_id long, city_id long, datetime_unix long",
+        "observation_id long, city_id long, datetime_unix long",
     )
     cities = spark.createDataFrame([(1, 7200), (2, 3600), (9, 7200)], "city_id long, timezone int")
-    facts = spark.createDataFrame([(1,), (5,)], "weather_id long")
+    facts = spark.createDataFrame([(1,), (5,)], "observation_id long")
     got = {(r.city_id, r.date_local, r.observations, r.missing, r.whole_day)
            for r in audits.publish_gaps(hist, cities, facts, date(2024, 3, 1)).collect()}
     # City 1 on 03-01: one of two rows late; 03-02 is after the last day;

@@ -1,5 +1,6 @@
 """Rows that a fixed end date, a table in many files or a null column must not lose."""
 
+import os
 from datetime import date
 
 import duckdb
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteomart.plans import queries
+from tests.helpers import landing_file
 
 
 def test_range_reaches_the_last_finished_day(spark, data_dir):
@@ -17,8 +19,9 @@ def test_range_reaches_the_last_finished_day(spark, data_dir):
 def test_stream_reads_a_table_in_many_files(spark, data_dir, tmp_path):
     for name in ("stored_cities", "stored_conditions", "stored_observations", "stored_facts", "stored_daily"):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
-    landed = spark.read.parquet(f"{data_dir}/sf0.001/weather_payloads.parquet")
-    landed.coalesce(1).write.parquet(f"{tmp_path}/weather_payloads.parquet")
+    source = landing_file(f"{data_dir}/sf0.001")
+    landed = spark.read.parquet(source)
+    landed.coalesce(1).write.parquet(f"{tmp_path}/{os.path.basename(source)}")
     whole = queries.ingest_stream(spark, f"{data_dir}/sf0.001")
     assert queries.ingest_stream(spark, str(tmp_path)).count() == whole.count() > 1000
 

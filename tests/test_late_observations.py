@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from meteomart.plans import queries
+from tests.helpers import landing_file
 from tests.test_stage_bruteforce import brute
 
 WAVES = {17: (7, 12), 22: (2, 6)}
@@ -24,8 +25,8 @@ def accepted_seqs(lines):
         cities = [f[(None, "id")] for _, _, f in items]
         texts, conflict = {}, False
         for _, _, f in items:
-            t = (f[("weather", "description")], f[("weather", "main")])
-            conflict |= texts.setdefault(f[("weather", "id")], t) != t
+            t = (f[("condition", "description")], f[("condition", "main")])
+            conflict |= texts.setdefault(f[("condition", "id")], t) != t
         if len(cities) == len(set(cities)) and not conflict:
             keep.update(seq for seq, _, _ in items)
     return keep
@@ -40,7 +41,7 @@ def test_late_observations_match_plain_python(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     lines = brute(folder)
     keep = accepted_seqs(lines)
-    raw = pd.read_parquet(f"{folder}/weather_payloads.parquet")
+    raw = pd.read_parquet(landing_file(folder))
     landed = {}
     for seq, at in zip(raw.poll_seq, raw.landed_at):
         if int(seq) in keep:

@@ -12,13 +12,13 @@ from meteomart.operators.incremental import accept_runs, matched_rows, upsert
 from meteomart.operators.payloads import default_optionals, stage
 from meteomart.plans.loads import (
     load_cdm_dim_city,
-    load_cdm_fact_weather,
-    load_cdm_fact_weather_daily,
+    load_cdm_facts,
+    load_cdm_daily,
     load_dds_cities,
-    load_dds_weather,
-    load_dds_weather_conditions,
+    load_dds_observations,
+    load_dds_conditions,
 )
-from meteomart.schemas import CDM_DAILY, CDM_DIM_CITY, CDM_FACT, DDS_CITIES, DDS_CONDITIONS, DDS_WEATHER
+from meteomart.schemas import CDM_DAILY, CDM_DIM_CITY, CDM_FACT, DDS_CITIES, DDS_CONDITIONS, DDS_OBSERVATIONS
 from tests.helpers import body, hand_polls, landed
 
 AS_OF = datetime(2024, 1, 15, 17, 15)
@@ -35,14 +35,14 @@ def empty(spark, schema):
 
 def publish_all(spark, stg, as_of=AS_OF, hour=None, history=None, cities=None, facts=None, daily=None):
     cities = load_dds_cities(stg, cities if cities is not None else empty(spark, DDS_CITIES))
-    base = history if history is not None else empty(spark, DDS_WEATHER)
-    hist = base.unionByName(load_dds_weather(stg, base))
+    base = history if history is not None else empty(spark, DDS_OBSERVATIONS)
+    hist = base.unionByName(load_dds_observations(stg, base))
     dim = load_cdm_dim_city(cities, empty(spark, CDM_DIM_CITY))
     facts = facts if facts is not None else empty(spark, CDM_FACT)
-    new_facts = load_cdm_fact_weather(hist, cities, facts, as_of, hour)
+    new_facts = load_cdm_facts(hist, cities, facts, as_of, hour)
     all_facts = facts.unionByName(new_facts)
     daily = daily if daily is not None else empty(spark, CDM_DAILY)
-    new_daily = load_cdm_fact_weather_daily(all_facts, dim, daily, as_of, hour)
+    new_daily = load_cdm_daily(all_facts, dim, daily, as_of, hour)
     return hist, new_facts, new_daily
 
 
@@ -50,9 +50,9 @@ def test_hand_computed_case(spark):
     stg = accepted(spark, hand_polls())
     hist, facts, daily = publish_all(spark, stg)
     assert hist.count() == 4
-    assert sorted(r.weather_id for r in facts.collect()) == [6000218896, (1 << 32) + 1705337999]
-    conditions = load_dds_weather_conditions(stg, empty(spark, DDS_CONDITIONS)).collect()
-    assert [(r.weather_condition_id, r.weather_condition_name) for r in conditions] == [(500, "light rain")]
+    assert sorted(r.observation_id for r in facts.collect()) == [6000218896, (1 << 32) + 1705337999]
+    conditions = load_dds_conditions(stg, empty(spark, DDS_CONDITIONS)).collect()
+    assert [(r.condition_id, r.condition_name) for r in conditions] == [(500, "light rain")]
     rows = daily.collect()
     assert len(rows) == 1
     d = rows[0]
@@ -99,10 +99,10 @@ def test_half_hour_offsets_keep_their_minutes(spark):
 def test_offset_change_applies_at_publish(spark):
     first = accepted(spark, [body()])
     cities = load_dds_cities(first, empty(spark, DDS_CITIES))
-    history = load_dds_weather(first, empty(spark, DDS_WEATHER))
+    history = load_dds_observations(first, empty(spark, DDS_OBSERVATIONS))
     moved = accepted(spark, [body(timezone=28800, dt=1705255200)])
     cities2 = load_dds_cities(moved, cities)
-    facts = load_cdm_fact_weather(history, cities2, empty(spark, CDM_FACT), AS_OF, 17)
+    facts = load_cdm_facts(history, cities2, empty(spark, CDM_FACT), AS_OF, 17)
     # With +8 the observation at 17:00 UTC on the 14th is 01:00 on the 15th.
     assert [r.datetime_local for r in facts.collect()] == [datetime(2024, 1, 15, 1, 0)]
 
@@ -111,7 +111,7 @@ def test_last_poll_wins_dimensions_first_poll_wins_history(spark):
     stg = accepted(spark, [body(), body(name="Newville", main__temp=5)])
     cities = load_dds_cities(stg, empty(spark, DDS_CITIES)).collect()
     assert [r.city_name for r in cities] == ["Newville"]
-    hist = load_dds_weather(stg, empty(spark, DDS_WEATHER)).collect()
+    hist = load_dds_observations(stg, empty(spark, DDS_OBSERVATIONS)).collect()
     assert [r.temperature for r in hist] == [Decimal("-10.0001")]
 
 
@@ -122,11 +122,11 @@ def test_repeated_city_in_one_run_rejects_the_run(spark):
 
 def test_conditions_are_distinct_and_upserted(spark):
     stg = accepted(spark, [body(id=1), body(id=2)], run_ids={1: 1, 2: 1})
-    conds = load_dds_weather_conditions(stg, empty(spark, DDS_CONDITIONS)).collect()
+    conds = load_dds_conditions(stg, empty(spark, DDS_CONDITIONS)).collect()
     assert len(conds) == 1
     stored = spark.createDataFrame([(500, "old wording", "Rain"), (800, "clear sky", "Clear")], DDS_CONDITIONS)
-    merged = {r.weather_condition_id: r.weather_condition_name
-              for r in load_dds_weather_conditions(stg, stored).collect()}
+    merged = {r.condition_id: r.condition_name
+              for r in load_dds_conditions(stg, stored).collect()}
     assert merged == {500: "light rain", 800: "clear sky"}
 
 
@@ -148,12 +148,12 @@ def test_late_fact_after_rerun_leaves_daily_stale(spark):
     stg = accepted(spark, hand_polls()[:2])
     hist, facts, daily = publish_all(spark, stg)
     late = accepted(spark, [body(dt=1705330800, main__temp=20)])
-    hist2 = hist.unionByName(load_dds_weather(late, hist))
+    hist2 = hist.unionByName(load_dds_observations(late, hist))
     cities = load_dds_cities(stg, empty(spark, DDS_CITIES))
-    facts2 = load_cdm_fact_weather(hist2, cities, facts, AS_OF, 17)
+    facts2 = load_cdm_facts(hist2, cities, facts, AS_OF, 17)
     assert facts2.count() == 1
     dim = load_cdm_dim_city(cities, empty(spark, CDM_DIM_CITY))
-    daily2 = load_cdm_fact_weather_daily(facts.unionByName(facts2), dim, daily, AS_OF, 17)
+    daily2 = load_cdm_daily(facts.unionByName(facts2), dim, daily, AS_OF, 17)
     assert daily2.count() == 0
 
 
@@ -161,18 +161,18 @@ def test_daily_rolls_up_single_fact_days_and_today(spark):
     # A fact dated today is already in the mart: the rollup includes it.
     facts = spark.createDataFrame(
         [(1, 1, 500, datetime(2024, 1, 15, 3, 0)), (2, 1, 500, datetime(2024, 1, 16, 1, 0))],
-        "weather_id long, city_id long, weather_condition_id long, datetime_local timestamp_ntz",
+        "observation_id long, city_id long, condition_id long, datetime_local timestamp_ntz",
     )
     for m in CDM_FACT.fieldNames()[4:]:
         facts = facts.withColumn(m, F.lit(None).cast(CDM_FACT[m].dataType))
     dim = spark.createDataFrame([(1, "c", "XX", None, None, 7)], CDM_DIM_CITY)
-    daily = load_cdm_fact_weather_daily(facts, dim, empty(spark, CDM_DAILY), AS_OF, 17)
+    daily = load_cdm_daily(facts, dim, empty(spark, CDM_DAILY), AS_OF, 17)
     assert sorted(r.date_local for r in daily.collect()) == [date(2024, 1, 15), date(2024, 1, 16)]
 
 
 def test_key_and_orphan_checks(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "k int, v string")
     assert sorted(key_violations(df, "k").collect(), key=repr) == sorted([(1, 2), (None, 1)], key=repr)
-    facts = spark.createDataFrame([(1, 3), (2, 9), (3, None)], "weather_id int, city_id int")
+    facts = spark.createDataFrame([(1, 3), (2, 9), (3, None)], "observation_id int, city_id int")
     cities = spark.createDataFrame([(3,), (4,)], "city_id int")
-    assert [r.weather_id for r in orphans(facts, cities, "city_id").collect()] == [2]
+    assert [r.observation_id for r in orphans(facts, cities, "city_id").collect()] == [2]

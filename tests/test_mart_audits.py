@@ -6,7 +6,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from meteomart.plans.log_audit import FACT_COLUMNS, replay_vs_stored
-from meteomart.plans.rebuild import ROLLUPS, LAST_PUBLISHED_DAY, SUN, mart_rebuild, rebuild_mart
+from meteomart.plans.inputs import SEEDS, read_input
+from meteomart.plans.mart_reset import RESET_AT, publish_after_reset
+from meteomart.plans.pipeline import publish
+from meteomart.plans.rebuild import FACTS, LAST_PUBLISHED_DAY, ROLLUPS, SUN, mart_rebuild, rebuild_mart, rollup_changes
 from meteomart.schemas import DAILY_MEASURES, MEASURES
 from meteomart.sources.tables import Warehouse
 
@@ -72,16 +75,71 @@ def test_mart_rebuild(spark, data_dir, scale, changes):
 
 
 def test_rebuilding_again_changes_nothing_and_leaves_one_version(spark, data_dir, tmp_root):
-    read = lambda name: spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
-    inputs = [read("stored_observations"), read("stored_cities")]
-    first, second = (Warehouse(spark, f"{tmp_root}/{name}") for name in ("first", "second"))
-    rebuild_mart(first, *inputs, read("stored_daily"), read("publish_waves"), LAST_PUBLISHED_DAY)
-    assert len(first.versions(ROLLUPS)) == 1
-    rebuilt = spark.read.parquet(f"{first.path(ROLLUPS)}/{first.versions(ROLLUPS)[0]}")
-    again = rebuild_mart(second, *inputs, rebuilt, read("publish_waves"), LAST_PUBLISHED_DAY)
+    read = lambda name: read_input(spark, f"{data_dir}/sf0.001", name)
+    inputs = [read("stored_observations"), read("stored_cities"), read("publish_waves"), LAST_PUBLISHED_DAY]
+    mart = Warehouse(spark, tmp_root)
+    before = spark.createDataFrame(rebuild_mart(mart, *inputs).collect(), mart.full_schema(ROLLUPS))
+    assert len(mart.versions(ROLLUPS)) == len(mart.versions(FACTS)) == 1 and mart.read(FACTS).count() > 100
+    again = rollup_changes(rebuild_mart(mart, *inputs), mart.read(FACTS), before)
     assert {r.change for r in again.select("change").distinct().collect()} == {"same"}
 
 
+def test_publishing_goes_on_after_a_rebuild(spark, data_dir, tmp_root):
+    folder = f"{data_dir}/sf0.001"
+    mart = Warehouse(spark, tmp_root)
+    for stored, (name, _) in SEEDS.items():
+        mart.replace(read_input(spark, folder, stored), name)
+    read = lambda name: read_input(spark, folder, name)
+    rebuild_mart(mart, read("stored_observations"), read("stored_cities"), read("publish_waves"), LAST_PUBLISHED_DAY)
+    rollups = mart.read(ROLLUPS).count()
+    added = publish(spark, tmp_root, datetime(2024, 3, 2, 17, 15))
+    assert added["facts"] > 0 and added["daily"] > 0
+    assert mart.read(ROLLUPS).count() == rollups + added["daily"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_publish_after_reset(spark, data_dir, scale):
+    """The mart after a reset, refilled and continued run by run."""
+    cities = {c["city_id"]: c for c in rows(spark, data_dir, scale, "logged_cities")}
+    waves = {w["run_hour"]: (w["min_offset_hours"], w["max_offset_hours"]) for w in rows(spark, data_dir, scale, "publish_waves")}
+    utc = lambda at: at.astimezone(timezone.utc).replace(tzinfo=None)
+
+    def offset(city, at):
+        former = city["changed_at"] is not None and at < utc(city["changed_at"])
+        return city["former_timezone" if former else "timezone"]
+
+    def facts(at, served, wanted):
+        for r in history:
+            city = cities.get(r["city_id"])
+            own = city and offset(city, at)
+            when = local(r["datetime_unix"], own)
+            if own is not None and when and r["loaded_at"] and utc(r["loaded_at"]) < at and served(hours(own)) and wanted(when.date(), hours(own)):
+                yield r | {c: local(r[c.replace("datetime_local", "unix")], own) for c in SUN} | {"day": (r["city_id"], when.date())}
+
+    history = rows(spark, data_dir, scale, "logged_history")
+    mart, days, rollups = set(), defaultdict(list), {}
+
+    def publish_facts(at, served, wanted):
+        for f in list(facts(at, served, wanted)):
+            if f["observation_id"] not in mart:
+                mart.add(f["observation_id"])
+                days[f["day"]].append(f)
+        for day, own in days.items():
+            if day not in rollups:
+                rollups[day] = (len(own), rolled(own))
+
+    publish_facts(RESET_AT, lambda h: any(lo <= h <= hi for lo, hi in waves.values()), lambda day, h: day < RESET_AT.date())
+    runs = [r for r in rows(spark, data_dir, scale, "publish_runs") if r["status"] == "succeeded" and utc(r["as_of"]) > RESET_AT]
+    for run in sorted(runs, key=lambda r: r["as_of"]):
+        if run["run_hour"] in waves:
+            lo, hi = waves[run["run_hour"]]
+            at = utc(run["as_of"])
+            publish_facts(at, lambda h: lo <= h <= hi, lambda day, h: day == (at + timedelta(hours=h)).date() - timedelta(days=1))
+    got = publish_after_reset(spark, f"{data_dir}/{scale}").collect()
+    assert {(r.city_id, r.date_local): (r.facts, stored_rollup(r.asDict())) for r in got} == rollups
+    assert len(got) == len(rollups) > 100
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_replay_vs_stored(spark, data_dir, scale):
     cities = {c["city_id"]: c for c in rows(spark, data_dir, scale, "logged_cities")}

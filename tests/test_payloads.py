@@ -23,7 +23,7 @@ def test_valid_body_flattens_with_first_condition(spark):
     staged = default_optionals(stage(landed(spark, [(1, 1, body(), 200)])))
     r = staged.first()
     assert r.reason is None
-    assert (r.weather_id, r.weather_main, r.weather_description, r.weather_icon) == (500, "Rain", "light rain", "10n")
+    assert (r.condition_id, r.condition_main, r.condition_description, r.condition_icon) == (500, "Rain", "light rain", "10n")
     assert r.main_temp == Decimal("-10.0001")
     assert r.wind_gust == Decimal("0.0000")  # absent gust counts as 0
     assert r.rain_1h == Decimal("1.0000")
@@ -37,7 +37,7 @@ def test_invalid_bodies_are_flagged(spark):
     bodies = [
         "<html><head><title>502</title></head><body>upstream</body></html>",
         json.dumps(body())[:120],
-        body(weather=[]),
+        body(conditions=[]),
         body(rain={"3h": 1}),
         body(main__sea_level=None),
         body(main__temp=1000000),
@@ -89,7 +89,7 @@ def test_pretty_printed_body_parses(spark):
 
 
 def test_validate_fail_mode_raises(spark):
-    staged = stage(landed(spark, [(1, 1, body(weather=[]), 200), (2, 2, body(), 200)]))
+    staged = stage(landed(spark, [(1, 1, body(conditions=[]), 200), (2, 2, body(), 200)]))
     with pytest.raises(ValueError):
         validate_payloads(staged, on_invalid="fail")
     good, bad = validate_payloads(staged, on_invalid="quarantine")
@@ -115,11 +115,11 @@ def test_each_body_is_parsed_once_in_the_plan(spark):
 def test_runs_with_a_problem_are_rejected_whole(spark):
     rows = [
         (1, 10, body(id=1), 200),
-        (2, 10, body(id=2, weather=[]), 200),                  # run 10: invalid payload
+        (2, 10, body(id=2, conditions=[]), 200),                  # run 10: invalid payload
         (3, 20, body(id=1), 200),
         (4, 20, body(id=1, dt=1705255200), 200),               # run 20: city twice
         (5, 30, body(id=1), 200),
-        (6, 30, body(id=2, weather=[{"id": 500, "main": "RAIN", "description": "light rain", "icon": "10n"}]), 200),
+        (6, 30, body(id=2, conditions=[{"id": 500, "main": "RAIN", "description": "light rain", "icon": "10n"}]), 200),
         (7, 40, body(id=1), 200),
         (8, 40, body(id=2), 200),                              # run 40: fine
     ]

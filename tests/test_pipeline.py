@@ -10,11 +10,10 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from meteomart.operators.incremental import dedupe_landed
-from meteomart.plans.loads import load_cdm_fact_weather
+from meteomart.plans.loads import load_cdm_facts
 from meteomart.plans.pipeline import ingest, publish, publish_range
-from meteomart.plans.queries import SEEDS, read_input
+from meteomart.plans.inputs import SEEDS, read_input, read_landing
 from meteomart.schemas import CDM_DAILY, CDM_FACT
-from meteomart.sources.payloads import read_landed_table
 from meteomart.sources.tables import Warehouse
 from meteomart.streaming import ingest_stream
 from tests.helpers import body, hand_polls, landed
@@ -30,8 +29,8 @@ def table(wh, name, cols=None):
 def snapshot(wh):
     return {
         name: table(wh, name)
-        for name in ["dds_cities", "dds_weather_conditions", "dds_weather", "cdm_dim_city",
-                     "cdm_fact_weather", "cdm_fact_weather_daily"]
+        for name in ["dds_cities", "dds_conditions", "dds_observations", "cdm_dim_city",
+                     "cdm_facts", "cdm_daily"]
     }
 
 
@@ -54,8 +53,8 @@ def test_recovery_after_a_crash_between_writes(spark, tmp_root):
     ingest(spark, polls, tmp_root)
     wh = Warehouse(spark, tmp_root)
     # Simulate a publish that stopped after writing facts, before rollups.
-    facts = load_cdm_fact_weather(wh.read("dds_weather"), wh.read("dds_cities"), wh.read("cdm_fact_weather"), AS_OF)
-    wh.append(facts, "cdm_fact_weather")
+    facts = load_cdm_facts(wh.read("dds_observations"), wh.read("dds_cities"), wh.read("cdm_facts"), AS_OF)
+    wh.append(facts, "cdm_facts")
     publish(spark, tmp_root, AS_OF)
     crashed = snapshot(wh)
     clean_root = tempfile.mkdtemp(prefix="meteomart-test-")
@@ -72,7 +71,7 @@ def test_many_polls_in_one_batch_equal_sequential_batches(spark, tmp_root):
     for r in rows:
         ingest(spark, landed(spark, [r]), tmp_root)
     a, b = Warehouse(spark, one), Warehouse(spark, tmp_root)
-    for name in ["dds_cities", "dds_weather_conditions", "dds_weather"]:
+    for name in ["dds_cities", "dds_conditions", "dds_observations"]:
         assert table(a, name) == table(b, name)
 
 
@@ -82,7 +81,7 @@ def test_redelivered_lines_collapse(spark):
 
 
 def test_streaming_equals_batch(spark, tmp_root):
-    bodies = hand_polls() + [body(id=2, dt=1705255200), body(id=3, weather=[])]
+    bodies = hand_polls() + [body(id=2, dt=1705255200), body(id=3, conditions=[])]
     rows = [(i + 1, i + 1, b, 200) for i, b in enumerate(bodies)]
     source = tempfile.mkdtemp(prefix="meteomart-test-landing-")
     # Land the polls as three files, each a contiguous poll_seq range.
@@ -92,7 +91,7 @@ def test_streaming_equals_batch(spark, tmp_root):
     ingest_stream(spark, source + "/*", streamed, streamed + "/_ckpt", max_files=1)
     ingest(spark, landed(spark, rows), tmp_root)
     a, b = Warehouse(spark, streamed), Warehouse(spark, tmp_root)
-    for name in ["dds_cities", "dds_weather_conditions", "dds_weather"]:
+    for name in ["dds_cities", "dds_conditions", "dds_observations"]:
         assert table(a, name) == table(b, name)
 
 
@@ -100,11 +99,12 @@ def test_range_publish_equals_day_by_day_runs(spark, data_dir, tmp_root):
     tables = f"{data_dir}/sf0.001"
     wh = Warehouse(spark, tmp_root)
     for stored, (name, _) in SEEDS.items():
-        wh.seed(name, read_input(spark, tables, stored))
-    ingest(spark, read_landed_table(spark, f"{tables}/weather_payloads.parquet"), tmp_root)
+        wh.replace(read_input(spark, tables, stored), name)
+    payloads, conditions = read_landing(spark, tables)
+    ingest(spark, payloads, tmp_root, conditions=conditions)
     first, last = date(2024, 3, 2), date(2024, 3, 6)
-    hist, cities = wh.read("dds_weather"), wh.read("dds_cities")
-    facts0, daily0 = wh.read("cdm_fact_weather"), wh.read("cdm_fact_weather_daily")
+    hist, cities = wh.read("dds_observations"), wh.read("dds_cities")
+    facts0, daily0 = wh.read("cdm_facts"), wh.read("cdm_daily")
     range_facts, range_daily = publish_range(hist, cities, facts0, daily0, first, last)
     want_facts = sorted(tuple(r) for r in range_facts.collect())
     want_daily = sorted(tuple(r) for r in range_daily.collect())
@@ -113,8 +113,8 @@ def test_range_publish_equals_day_by_day_runs(spark, data_dir, tmp_root):
         for hour in (17, 22):
             publish(spark, tmp_root, datetime.combine(day, datetime.min.time()) + timedelta(hours=hour, minutes=15))
         day += timedelta(days=1)
-    new_facts = wh.read("cdm_fact_weather").select(*CDM_FACT.fieldNames()).exceptAll(facts0.select(*CDM_FACT.fieldNames()))
-    new_daily = wh.read("cdm_fact_weather_daily").select(*CDM_DAILY.fieldNames()).exceptAll(
+    new_facts = wh.read("cdm_facts").select(*CDM_FACT.fieldNames()).exceptAll(facts0.select(*CDM_FACT.fieldNames()))
+    new_daily = wh.read("cdm_daily").select(*CDM_DAILY.fieldNames()).exceptAll(
         daily0.select(*CDM_DAILY.fieldNames()))
     assert sorted(tuple(r) for r in new_facts.collect()) == want_facts
     assert sorted(tuple(r) for r in new_daily.collect()) == want_daily
@@ -143,7 +143,7 @@ def test_history_scans_are_pruned_to_the_run_days(spark, tmp_root):
     polls = landed(spark, [(i + 1, i + 1, b, 200) for i, b in enumerate(hand_polls())])
     ingest(spark, polls, tmp_root)
     wh = Warehouse(spark, tmp_root)
-    facts = load_cdm_fact_weather(wh.read("dds_weather"), wh.read("dds_cities"), wh.read("cdm_fact_weather"), AS_OF)
+    facts = load_cdm_facts(wh.read("dds_observations"), wh.read("dds_cities"), wh.read("cdm_facts"), AS_OF)
     plan = facts._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(utc_date" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
@@ -155,11 +155,11 @@ def test_skipped_run_leaves_a_gap_until_the_range_fills_it(spark, tmp_root):
     ingest(spark, landed(spark, [(i + 1, i + 1, b, 200) for i, b in enumerate(bodies)]), tmp_root)
     wh = Warehouse(spark, tmp_root)
     publish(spark, tmp_root, datetime(2024, 1, 16, 17, 15))  # the run of 01-15 was missed
-    days = {r.date_local for r in wh.read("cdm_fact_weather_daily").collect()}
+    days = {r.date_local for r in wh.read("cdm_daily").collect()}
     assert days == {date(2024, 1, 16)}
     facts, daily = publish_range(
-        wh.read("dds_weather"), wh.read("dds_cities"), wh.read("cdm_fact_weather"),
-        wh.read("cdm_fact_weather_daily"), date(2024, 1, 15), date(2024, 1, 16),
+        wh.read("dds_observations"), wh.read("dds_cities"), wh.read("cdm_facts"),
+        wh.read("cdm_daily"), date(2024, 1, 15), date(2024, 1, 16),
     )
     assert [r.date_local for r in daily.collect()] == [date(2024, 1, 15)]
     assert facts.count() == 1

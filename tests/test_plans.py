@@ -3,6 +3,8 @@ only the columns it needs."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from meteomart.plans import queries
@@ -28,5 +30,5 @@ def test_plan_has_no_python_or_all_pairs_join(spark, data_dir, job):
 def test_history_audit_reads_three_columns(spark, data_dir):
     df = queries.publish_gaps(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<weather_id:bigint,city_id:bigint,datetime_unix:bigint>" in plan
+    assert re.search(r"ReadSchema: struct<\w+:bigint,city_id:bigint,datetime_unix:bigint>", plan)
     assert "LessThan(datetime_unix," in plan

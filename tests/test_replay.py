@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from meteomart.plans import queries
+from tests.helpers import landing_file
 from tests.test_late_observations import WAVES, accepted_seqs, utc
 from tests.test_stage_bruteforce import brute
 
@@ -16,14 +17,14 @@ from tests.test_stage_bruteforce import brute
 def python_replay(folder, with_daily=False):
     lines = brute(folder)
     keep = accepted_seqs(lines)
-    raw = pd.read_parquet(f"{folder}/weather_payloads.parquet")
+    raw = pd.read_parquet(landing_file(folder))
     copies = [(int(s), utc(at)) for s, at in zip(raw.poll_seq, raw.landed_at) if int(s) in keep]
     stored_c = pd.read_parquet(f"{folder}/stored_cities.parquet")
     base_tz = {int(c): int(t) for c, t in zip(stored_c.city_id, stored_c.timezone) if not pd.isna(t)}
     stored_o = pd.read_parquet(f"{folder}/stored_observations.parquet")
     history = {}
     temps = {}
-    for wid, c, dt, t in zip(stored_o.weather_id, stored_o.city_id, stored_o.datetime_unix, stored_o.temperature):
+    for wid, c, dt, t in zip(stored_o.iloc[:, 0], stored_o.city_id, stored_o.datetime_unix, stored_o.temperature):
         if pd.isna(c) or pd.isna(dt):
             continue
         history.setdefault((int(c), int(dt)), (int(wid), None))
@@ -40,7 +41,7 @@ def python_replay(folder, with_daily=False):
         history[(c, dt)] = ((c << 32) + dt, at)
         temps[(c << 32) + dt] = lines[seq][2][("main", "temp")]
     stored_f = pd.read_parquet(f"{folder}/stored_facts.parquet")
-    published = set(int(w) for w in stored_f.weather_id)
+    published = set(int(w) for w in stored_f.iloc[:, 0])
     day_facts = {}
     for c, local, t in zip(stored_f.city_id, stored_f.datetime_local, stored_f.temperature):
         if not pd.isna(c) and not pd.isna(local):
@@ -94,7 +95,7 @@ def python_replay(folder, with_daily=False):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_replay_matches_run_by_run_python(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
-    got = {(r.run_id, r.weather_id, r.datetime_local) for r in queries.publish_replay(spark, folder).collect()}
+    got = {(r.run_id, r.observation_id, r.datetime_local) for r in queries.publish_replay(spark, folder).collect()}
     want = python_replay(folder)
     assert got == want
     assert len(got) > 0
@@ -117,7 +118,7 @@ def test_city_changes_match_plain_python(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     lines = brute(folder)
     keep = accepted(lines)
-    raw = pd.read_parquet(f"{folder}/weather_payloads.parquet")
+    raw = pd.read_parquet(landing_file(folder))
     counts = {}
     for s in raw.poll_seq:
         if int(s) in keep:

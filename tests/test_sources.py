@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 from meteomart.plans.pipeline import ingest
-from meteomart.schemas import TABLES
+from meteomart.schemas import DDS_OBSERVATIONS, LANDED, TABLES
+from meteomart.sources import tables
 from meteomart.sources.payloads import read_payloads
 from meteomart.sources.tables import Warehouse
 from meteomart.streaming import ingest_stream
@@ -36,7 +39,7 @@ def test_json_lines_ingest_equals_landed_table(spark, tmp_root):
     other = tempfile.mkdtemp(prefix="meteomart-test-")
     ingest(spark, landed(spark, [(s, s, b, 200) for s, b in polls]), other)
     a, b = Warehouse(spark, tmp_root), Warehouse(spark, other)
-    for name in ("dds_cities", "dds_weather_conditions", "dds_weather"):
+    for name in ("dds_cities", "dds_conditions", "dds_observations"):
         assert rows(a, name) == rows(b, name)
 
 
@@ -48,7 +51,7 @@ def test_json_lines_stream_equals_batch(spark, tmp_root):
     other = tempfile.mkdtemp(prefix="meteomart-test-")
     ingest(spark, read_payloads(spark, folder), other)
     a, b = Warehouse(spark, tmp_root), Warehouse(spark, other)
-    for name in ("dds_cities", "dds_weather_conditions", "dds_weather"):
+    for name in ("dds_cities", "dds_conditions", "dds_observations"):
         assert rows(a, name) == rows(b, name)
 
 
@@ -73,3 +76,69 @@ def test_dimension_versions_are_read_newest_committed(spark, tmp_root):
     os.makedirs(os.path.join(tmp_root, "dds_cities", "v000009"))
     assert [r.city_id for r in wh.read("dds_cities").collect()] == [2]
     assert wh.versions("dds_cities") == ["v000001", "v000002"]
+
+
+def test_runs_split_over_files_are_judged_whole(spark, tmp_root):
+    """Made-up runs of three cities; one has an invalid line, one fetches a city twice, and files cut all of them."""
+    start = datetime(2024, 1, 15)
+    lines = []
+    for run in range(6):
+        for k in range(3):
+            own = body(id=k + 1, dt=1705251600 + 3600 * (run // 2), main__temp=run + k)
+            if run == 2 and k == 2:
+                own = body(conditions=[])
+            if run == 3 and k == 2:
+                own = body(id=1, dt=1705251600)
+            fetched = start + timedelta(hours=run, seconds=20 * k)
+            # The last line of each run lands after the next run's first lines.
+            lines.append((run * 3 + k, run, fetched, fetched + timedelta(minutes=90 if k == 2 else 1), None, None, 200, json.dumps(own)))
+    table = spark.createDataFrame(lines, LANDED)
+    whole = tempfile.mkdtemp(prefix="meteomart-test-")
+    ingest(spark, table, whole)
+    want = {name: rows(Warehouse(spark, whole), name) for name in ("dds_cities", "dds_conditions", "dds_observations")}
+    assert len(want["dds_observations"]) == 6
+    by_landing = sorted(lines, key=lambda r: r[3])
+    for size in (1, 4, 7):
+        folder, root = tempfile.mkdtemp(prefix="meteomart-test-landing-"), f"{tmp_root}/{size}"
+        parts = [by_landing[k : k + size] for k in range(0, len(lines), size)]
+        for n, part in enumerate(parts):
+            spark.createDataFrame(part, LANDED).coalesce(1).write.parquet(f"{folder}/{n:03d}")
+            if n in (len(parts) // 2, len(parts) - 1):
+                last = n == len(parts) - 1
+                ingest_stream(spark, folder + "/*", root, root + "/_ckpt", max_files=4, wait=timedelta(hours=2), finish=last)
+                assert (Warehouse(spark, root).read("stg_waiting").count() == 0) == last
+        assert {name: rows(Warehouse(spark, root), name) for name in want} == want
+
+
+def test_a_reset_history_is_read_as_empty_and_refilled(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    row = {f.name: None for f in DDS_OBSERVATIONS.fields}
+    day = lambda n: spark.createDataFrame([tuple((row | {"observation_id": k, "datetime_unix": 86400 * n + k}).values()) for k in range(50)], DDS_OBSERVATIONS)
+    for n in range(3):
+        wh.append(day(n).repartition(20), "dds_observations")
+    opened = wh.read("dds_observations")
+    wh.reset(["dds_observations"])
+    assert wh.read("dds_observations").count() == 0 and opened.count() == 150
+    wh.append(day(1), "dds_observations")
+    wh.append(day(1), "dds_observations")
+    assert wh.read("dds_observations").where("utc_date = date'1970-01-02'").count() == 100
+
+    path = wh.compact("dds_observations")
+    assert wh.read("dds_observations").count() == 100
+    assert len(glob.glob(f"{path}/utc_date=1970-01-02/*.parquet")) == 1
+
+
+def test_many_loads_leave_few_versions(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    row = lambda n: spark.createDataFrame([(n, "a", "XX", None, None, 0)], TABLES["dds_cities"][0])
+    opened = None
+    for n in range(12):
+        wh.replace(row(n), "dds_cities")
+        if opened is not None:
+            assert [r.city_id for r in opened.collect()] == [n - 1]
+        opened = wh.read("dds_cities")
+        assert wh.clean() == [] and len(wh.versions("dds_cities")) <= 3
+    # Versions of another process are named, not removed.
+    tables._written.clear()
+    assert wh.clean(keep=0) == [f"{tmp_root}/dds_cities/{v}" for v in wh.versions("dds_cities")[:-1]]
+    assert len(wh.versions("dds_cities")) == 3

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from meteomart.plans import queries
+from tests.helpers import conditions_key, landing_file
 
 DEC_FIELDS = [
     ("coord", "lon"), ("coord", "lat"), ("main", "temp"), ("main", "feels_like"), ("main", "temp_min"),
@@ -66,7 +67,7 @@ def get(doc, parent, key):
     return node.get(key)
 
 
-def check(status, raw):
+def check(status, raw, conditions):
     """(reason, flat) for one landed line, following the validation rules."""
     if status is not None and status != 200:
         return "http_error", None
@@ -84,10 +85,10 @@ def check(status, raw):
             flat[(parent, key)] = integer(get(doc, parent, key), 32 if key == "timezone" else 64)
         for parent, key in STR_FIELDS:
             flat[(parent, key)] = text(get(doc, parent, key))
-        weather = doc.get("weather")
-        if weather is not None and not isinstance(weather, list):
+        listed = doc.get(conditions)
+        if listed is not None and not isinstance(listed, list):
             raise Bad
-        for w in weather or []:
+        for w in listed or []:
             if w is not None and not isinstance(w, dict):
                 raise Bad
             if w:
@@ -96,19 +97,19 @@ def check(status, raw):
                     text(w.get(k))
     except Bad:
         return "bad_value", None
-    w0 = (weather or [None])[0] or {}
+    w0 = (listed or [None])[0] or {}
     for k in ("id", "main", "description", "icon"):
-        flat[("weather", k)] = w0.get(k) if k != "id" else integer(w0.get("id"))
+        flat[("condition", k)] = w0.get(k) if k != "id" else integer(w0.get("id"))
         if k != "id":
-            flat[("weather", k)] = text(w0.get(k))
+            flat[("condition", k)] = text(w0.get(k))
     required = [k for k in flat if k not in OPTIONAL]
     if any(flat[k] is None for k in required):
         return "missing_field", None
     for parent in ("rain", "snow"):
         if doc.get(parent) is not None and flat[(parent, "1h")] is None:
             return "missing_field", None
-    lengths = {"main": flat[("weather", "main")], "description": flat[("weather", "description")],
-               "icon": flat[("weather", "icon")], "country": flat[("sys", "country")], "name": flat[(None, "name")]}
+    lengths = {"main": flat[("condition", "main")], "description": flat[("condition", "description")],
+               "icon": flat[("condition", "icon")], "country": flat[("sys", "country")], "name": flat[(None, "name")]}
     if any(len(lengths[k]) > n for k, n in LIMITS.items()):
         return "too_long", None
     for k in OPTIONAL:
@@ -118,12 +119,12 @@ def check(status, raw):
 
 
 def brute(folder):
-    lines = pd.read_parquet(f"{folder}/weather_payloads.parquet")
+    lines = pd.read_parquet(landing_file(folder))
     lines = lines.sort_values(["poll_seq", "landed_at"]).drop_duplicates("poll_seq")
     out = {}
     for row in lines.itertuples():
         status = None if pd.isna(row.http_status) else int(row.http_status)
-        out[int(row.poll_seq)] = (int(row.run_id) if not pd.isna(row.run_id) else None,) + check(status, row.body)
+        out[int(row.poll_seq)] = (int(row.run_id) if not pd.isna(row.run_id) else None,) + check(status, row.body, conditions_key(folder))
     return out
 
 
@@ -142,7 +143,7 @@ def test_staging_matches_plain_python(spark, data_dir, scale):
         assert r.rain_1h == flat[("rain", "1h")]
         assert r.dt == flat[(None, "dt")]
         assert r.city_name == flat[(None, "name")]
-        assert r.weather_id == flat[("weather", "id")]
+        assert r.condition_id == flat[("condition", "id")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -160,8 +161,8 @@ def test_new_observations_match_plain_python(spark, data_dir, scale):
         texts = {}
         conflict = False
         for _, _, f in items:
-            key = f[("weather", "id")]
-            t = (f[("weather", "description")], f[("weather", "main")])
+            key = f[("condition", "id")]
+            t = (f[("condition", "description")], f[("condition", "main")])
             conflict |= texts.setdefault(key, t) != t
         if len(cities) != len(set(cities)) or conflict:
             continue
