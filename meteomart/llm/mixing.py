@@ -172,13 +172,16 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "sou
     piece. Each output partition is one shard, with the blocks drawn for it
     from each source in random order, so that sources alternate.
     """
-    size = free_name(docs, "size")
-    sized = docs.withColumn(size, F.size(words(F.col(text))).cast("bigint"))
-    counted = written(sized.select(source, size), "sizes")
-    shares = share_out(_source_sizes(counted, source, size))
-    mix = mixed_pieces(sized, shares, id_column, source, size, text, shard_slots=shard_slots)
+    # The other columns travel as one, so that their names can't clash with those of the mix.
+    rest = F.struct(*[F.col(c) for c in docs.columns if c != text], F.lit(0).alias(free_name(docs, "filler"))).alias("rest")
+    sized = docs.select(
+        F.col(id_column).alias("id"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("bigint").alias("size"), F.col(text).alias("text"), rest
+    )
+    shares = share_out(_source_sizes(written(sized.select("source", "size"), "sizes"), "source", "size"))
+    mix = mixed_pieces(sized, shares, "id", "source", "size", "text", shard_slots=shard_slots)
     shards = len(draw_shards([s.slots for s in shares], shard_slots))
-    return mix.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.xxhash64("slot")).select(*docs.columns)
+    own = [F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns]
+    return mix.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.xxhash64("slot")).select(*own)
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -188,7 +191,7 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     shares = share_out(_source_sizes(sized, "source", "size"))
 
     def of_source(value: str) -> Column:
-        return F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(s.source)), F.lit(getattr(s, value))) for s in shares])
+        return F.coalesce(F.lit(None), *[F.when(F.col("source").eqNullSafe(F.lit(s.source)), F.lit(getattr(s, value))) for s in shares])
 
     taken = mixed_pieces(sized, shares, "doc_id").select("doc_id", "source", F.lit(0).cast("bigint").alias("size"), F.col("size").alias("taken"))
     rows = sized.withColumn("taken", F.lit(0).cast("bigint")).unionByName(taken)

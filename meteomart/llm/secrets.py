@@ -132,4 +132,5 @@ def scan_secrets(docs: DataFrame, ranks: str, id_column: str = "doc_id", text: s
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets of every document, by the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return scan_secrets(spark.read.parquet(f"{tables}/documents.parquet"), ranks)
+    found = scan_secrets(spark.read.parquet(f"{tables}/documents.parquet"), ranks)
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random")

@@ -33,21 +33,31 @@ WORDS_AT_ONCE = 512
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    """``ids`` in ``bits`` bits each, lowest bit first."""
-    each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(each[:, :bits], bitorder="little").tobytes()
+    """``ids`` in ``bits`` bits each, lowest bit first. Eight ids fill whole bytes, and are shifted in place together."""
+    groups = np.zeros((-(-len(ids) // 8), 8), dtype=np.uint64)
+    groups.reshape(-1)[: len(ids)] = ids
+    out = np.zeros((len(groups), bits), dtype=np.uint8)
+    for k in range(8):
+        first, shift = divmod(k * bits, 8)
+        value = groups[:, k] << np.uint64(shift)
+        for j in range((bits + shift + 7) // 8):
+            out[:, first + j] |= (value >> np.uint64(8 * j)).astype(np.uint8)
+    return out.tobytes()[: -(-len(ids) * bits // 8)]
 
 
 def unpack(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
     """``count`` ids from place ``start`` on, for ids of up to 32 bits."""
-    at = (start + np.arange(count, dtype=np.int64)) * bits
-    first, last = start * bits // 8, (start + count) * bits // 8 + 1
-    raw = np.frombuffer(payload[first:last] + bytes(8), dtype=np.uint8)
-    byte = (at >> 3) - first
-    value = np.zeros(count, dtype=np.uint64)
-    for k in range((bits + 14) // 8):
-        value |= raw[byte + k].astype(np.uint64) << np.uint64(8 * k)
-    return ((value >> (at & 7).astype(np.uint64)) & np.uint64((1 << bits) - 1)).astype("<u4")
+    before, groups = start // 8, -(-(start + count) // 8) - start // 8
+    raw = payload[before * bits : (before + groups) * bits]
+    raw = np.frombuffer(raw + bytes(groups * bits - len(raw)), dtype=np.uint8).reshape(groups, bits)
+    out = np.empty((groups, 8), dtype="<u4")
+    for k in range(8):
+        first, shift = divmod(k * bits, 8)
+        value = np.zeros(groups, dtype=np.uint64)
+        for j in range((bits + shift + 7) // 8):
+            value |= raw[:, first + j].astype(np.uint64) << np.uint64(8 * j)
+        out[:, k] = (value >> np.uint64(shift)) & np.uint64((1 << bits) - 1)
+    return out.reshape(-1)[start - before * 8 :][:count]
 
 
 class Encoder:
@@ -191,7 +201,8 @@ def read_documents(blocks: DataFrame) -> DataFrame:
             for b in batch.to_pylist():
                 starts = b["doc_starts"]
                 sizes = np.diff([*starts, b["n_ids"]]).tolist()
-                sums = [zlib.crc32(unpack(b["payload"], b["bits"], s, n).tobytes()) for s, n in zip(starts, sizes)]
+                ids = unpack(b["payload"], b["bits"], 0, b["n_ids"])
+                sums = [zlib.crc32(ids[s : s + n]) for s, n in zip(starts, sizes)]
                 columns = [b["doc_ids"], [b["start"] + s for s in starts], sizes, sums]
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
