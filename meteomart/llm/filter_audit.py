@@ -102,7 +102,7 @@ def _added_up(buckets: int):
             rows = [(int.from_bytes(key[:4]) % buckets, key, t.doc_id, part, code, n) for key, t in texts.items() for (part, code), n in t.first.items()]
             for t in texts.values():
                 certain.subtract(t.first)
-            rows += [(code % buckets, None, 0, part, code, n) for (part, code), n in certain.items() if n]
+            rows += [(k % buckets, None, 0, part, code, n) for k, ((part, code), n) in enumerate(certain.items()) if n]
             texts.clear()
             certain.clear()
             types = [pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
