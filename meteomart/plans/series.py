@@ -49,7 +49,8 @@ def hourly_values(history: DataFrame) -> DataFrame:
     first, last = F.ceil(at / HOUR), F.ceil(F.coalesce(after, at + 1) / HOUR) - 1
     hours = rows.where(first <= last).withColumn("hour", F.explode(F.sequence(first * HOUR, last * HOUR, F.lit(HOUR).cast("bigint"))))
     part = F.coalesce((F.col("hour") - at) / (after - at), F.lit(0.0))
-    value = lambda name: F.col(name).cast("double") + F.coalesce(part * (F.col("next")[name] - F.col(name)).cast("double"), F.lit(0.0))
+    own, following = (lambda name: F.col(name).cast("double")), (lambda name: F.col("next")[name].cast("double"))
+    value = lambda name: own(name) + F.coalesce(part * (following(name) - own(name)), F.lit(0.0))
     return hours.select(
         "city_id",
         epoch_to_utc("hour").alias("hour_utc"),
