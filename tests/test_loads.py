@@ -176,3 +176,11 @@ def test_key_and_orphan_checks(spark):
     facts = spark.createDataFrame([(1, 3), (2, 9), (3, None)], "observation_id int, city_id int")
     cities = spark.createDataFrame([(3,), (4,)], "city_id int")
     assert [r.observation_id for r in orphans(facts, cities, "city_id").collect()] == [2]
+
+
+def test_polls_of_equal_order_keep_the_lowest_temperature(spark):
+    """Two made-up lines of one poll, the colder one with the higher condition id."""
+    sky = lambda n: [{"id": n, "main": "Rain", "description": "rain", "icon": "10n"}]
+    lines = [(1, None, body(main__temp=20, conditions=sky(500)), 200), (1, None, body(main__temp=-20, conditions=sky(800)), 200)]
+    stg = default_optionals(accept_runs(stage(landed(spark, lines)), "quarantine"))
+    assert [float(r.temperature) for r in load_dds_observations(stg, empty(spark, DDS_OBSERVATIONS)).collect()] == [-20.0]
