@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.llm.common import free_name, join_unique, written
@@ -28,6 +28,8 @@ FAN_OUT = 16
 BUCKET_ROWS = 20_000
 #: Pairs of index nodes compared at once, which bounds a task's memory.
 PAIRS_AT_ONCE = 1 << 20
+#: Words of 64 bits in the filter of ids that need a decision; it is broadcast and never grows.
+FILTER_WORDS = 1 << 18
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -223,6 +225,27 @@ def duplicate_groups(prints: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return join_unique(prints, written(rooted.select("fingerprint", "root").join(groups, "root"), "groups"), "fingerprint")
 
 
+def split_by_filter(df: DataFrame, column: str, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``column`` is surely none of ``keys``, and all others.
+
+    A hash gives each key one of ``FILTER_WORDS`` * 64 bits. Only these bits are
+    broadcast, however many keys there are, and so the first rows stay where
+    they are. With far more keys than bits, most rows are among the others.
+    """
+    def place(value: Column) -> tuple[Column, Column]:
+        code = F.xxhash64(value)
+        return F.pmod(code, F.lit(FILTER_WORDS)), F.pmod(F.shiftright(code, 32), F.lit(64)).cast("int")
+
+    shift = lambda name, value, by: F.call_function(name, value, by)
+    at, mask = free_name(df, "filter_word"), free_name(df, "filter_bits")
+    word, bit = place(F.col(key))
+    bits = keys.select(word.alias(at), shift("shiftleft", F.lit(1).cast("bigint"), bit).alias(mask)).groupBy(at).agg(F.bit_or(mask).alias(mask))
+    word, bit = place(F.col(column))
+    marked = df.join(F.broadcast(written(bits, "filter")), word == F.col(at), "left")
+    hit = F.coalesce(shift("shiftrightunsigned", F.col(mask), bit).bitwiseAND(F.lit(1)) == 1, F.lit(False))
+    return marked.where(~hit).select(*df.columns), marked.where(hit).select(*df.columns)
+
+
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their near-duplicate group; columns as they were.
 
@@ -231,12 +254,15 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """
     prints = written(with_fingerprint(docs, id_column, text), "fingerprints")
     grouped = duplicate_groups(prints, id_column)
-    kept = written(grouped.where(F.col("component_id").isNotNull()).groupBy("component_id").agg(F.count_if(F.col(id_column) == F.col("component_id")).alias("copies")), "kept")
-    again = free_name(docs, "copies")
-    kept = kept.select(F.col("component_id").alias(key := free_name(docs, "kept_id")), F.col("copies").alias(again))
-    rows = docs.join(kept, docs[id_column] == kept[key]).drop(key)
-    once = rows.where(F.col(again) == 1).drop(again)
-    named = once.unionByName(rows.where(F.col(again) > 1).drop(again).dropDuplicates([id_column]))
+    own = F.col(id_column)
+    ids = grouped.where(own.isNotNull()).groupBy(own.alias(key := free_name(docs, "own_id"))).agg(
+        F.count("*").alias("_rows"), F.bool_or(own == F.col("component_id")).alias(stays := free_name(docs, "stays"))
+    )
+    unsettled = written(ids.where((F.col("_rows") > 1) | ~F.col(stays)).drop("_rows"), "unsettled")
+    known = docs.where(own.isNotNull())
+    settled, others = split_by_filter(known, id_column, unsettled, key)
+    judged = others.join(unsettled, own == F.col(key), "left").where(F.coalesce(F.col(stays), F.lit(True))).drop(key, stays)
+    named = settled.unionByName(judged.dropDuplicates([id_column]))
 
     code = free_name(docs, "fingerprint")
     chosen = written(grouped.where(F.col("component_id").isNull()).groupBy("root").agg(F.min("fingerprint").alias(code)).select(code), "chosen")
