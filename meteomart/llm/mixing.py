@@ -75,11 +75,17 @@ def draw_shards(slots: list[int], shard_slots: int = SHARD_SLOTS, seed: int = SE
     return drawn
 
 
-def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
+def _mixed(half_value: np.ndarray, key: np.ndarray, turn: int) -> np.ndarray:
+    mixed = (half_value + key + np.uint64(turn * 0x9E3779B9)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray, back: bool = False) -> np.ndarray:
     """Where a pseudorandom permutation of ``range(size)`` puts each index; ``key`` chooses the permutation.
 
     Four Feistel rounds permute the next power of four; results beyond
-    ``size`` are permuted again until they fall inside.
+    ``size`` are permuted again until they fall inside. ``back`` undoes it.
     """
     half = np.ceil(np.log2(np.maximum(size, 2)) / 2).astype(np.uint64)
     mask = (np.uint64(1) << half) - np.uint64(1)
@@ -88,17 +94,31 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
         v, h, m, k = value[todo], half[todo], mask[todo], key[todo].astype(np.uint64)
         left, right = v >> h, v & m
         for turn in range(4):
-            mixed = (right + k + np.uint64(turn * 0x9E3779B9)) * np.uint64(0xBF58476D1CE4E5B9)
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-            left, right = right, left ^ ((mixed ^ (mixed >> np.uint64(32))) & m)
+            if back:
+                left, right = right ^ (_mixed(left, k, 3 - turn) & m), left
+            else:
+                left, right = right, left ^ (_mixed(right, k, turn) & m)
         value[todo] = (left << h) | right
         todo = todo[value[todo] >= size[todo].astype(np.uint64)]
     return value.astype(np.int64)
 
 
-def _permuted(slot: pd.Series, blocks: pd.Series, source: pd.Series) -> pd.Series:
-    turn = slot // blocks
-    return pd.Series(permute((slot % blocks).to_numpy(), blocks.to_numpy(), (source * MAX_REPEATS + turn + SEED).to_numpy()))
+def slots_of_blocks(source: np.ndarray, block: np.ndarray, blocks: np.ndarray, ends: np.ndarray) -> list[list[tuple[int, int]]]:
+    """The shard and slot of every place that each block fills in the mix.
+
+    ``blocks`` are those of each source, ``ends`` the slots that each source
+    (columns) has filled after each shard (rows). Slot ``n`` of a source takes
+    the block to which the permutation of its turn, ``n // blocks``, maps
+    ``n % blocks``; so a block finds its slots by undoing each turn's permutation.
+    """
+    found: list[list[tuple[int, int]]] = [[] for _ in block]
+    for turn in range(MAX_REPEATS):
+        slot = turn * blocks[source] + permute(block, blocks[source], source * MAX_REPEATS + turn + SEED, back=True)
+        for s in np.unique(source):
+            rows = np.flatnonzero((source == s) & (slot < ends[-1, s]))
+            for row, shard in zip(rows, np.searchsorted(ends[:, s], slot[rows], side="right")):
+                found[row].append((int(shard), int(slot[row])))
+    return found
 
 
 def _source_sizes(sized: DataFrame, source: str, size: str) -> dict[str | None, int]:
@@ -114,6 +134,7 @@ def mixed_pieces(
     text: str | None = None,
     block_words: int = BLOCK_WORDS,
     shard_slots: int = SHARD_SLOTS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The pieces of documents in the blocks that the mix takes.
 
@@ -121,20 +142,29 @@ def mixed_pieces(
     ``text``, if named, cut to it; ``shard`` and ``slot`` tell its place. The
     words of a source, in the order of a hash of ``order``, make blocks of
     ``block_words``, the last one shorter. Words are counted up in small
-    buckets first, so that a large source is spread over many tasks.
+    buckets first, so that a large source is spread over many tasks. ``sizes``
+    may give ``order``, ``source`` and ``size`` of the same rows as a written
+    table, which saves counting the words again. Texts are shuffled once.
     """
-    spark = sized.sparkSession
     names = {s.source: k for k, s in enumerate(shares)}
     number = F.coalesce(*[F.when(F.col(source).eqNullSafe(F.lit(s)), k) for s, k in names.items()], F.lit(-1))
-    buckets = max(1, sized.count() // BUCKET_ROWS)
-    rows = sized.withColumns({"_source": number, "_order": F.xxhash64(order)}).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
-    sums = rows.groupBy("_source", "_bucket").agg(F.sum(size).alias("_words"))
+    sizes = sized if sizes is None else sizes
+    buckets = max(1, sizes.count() // BUCKET_ROWS)
+
+    def in_buckets(df: DataFrame) -> DataFrame:
+        return df.withColumns({"_source": number, "_order": F.xxhash64(order)}).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
+
+    rows = in_buckets(sized)
+    sums = in_buckets(sizes).groupBy("_source", "_bucket").agg(F.sum(size).alias("_words"))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sums.select("_source", "_bucket", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_first"))
     inside = Window.partitionBy("_source", "_bucket").orderBy("_order", order, size).rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.where(F.col(size) > 0).withColumn("_end", F.sum(size).over(inside)).join(firsts, ["_source", "_bucket"])
     start, end = F.col("_first") + F.col("_end") - F.col(size), F.col("_first") + F.col("_end")
     width = F.lit(block_words)
+    blocks = np.array([s.blocks for s in shares], dtype=np.int64)
+    ends = np.cumsum(draw_shards([s.slots for s in shares], shard_slots), axis=0)
+    places = F.pandas_udf(lambda s, b: pd.Series(slots_of_blocks(s.to_numpy(), b.to_numpy(), blocks, ends)), "array<struct<shard: int, slot: bigint>>")
     pieces = placed.select(
         *sized.columns,
         "_source",
@@ -147,22 +177,8 @@ def mixed_pieces(
     if text:
         spaced = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
         cut[text] = F.array_join(F.slice(spaced, (low - F.col("_start") + 1).cast("int"), (high - low).cast("int")), "")
-    pieces = pieces.withColumns(cut).drop("_start", "_stop")
-
-    drawn = draw_shards([s.slots for s in shares], shard_slots)
-    firsts_by_shard = np.cumsum(drawn, axis=0) - drawn
-    runs = [
-        (int(k), int(s), int(firsts_by_shard[k, s]), int(drawn[k, s]), shares[s].blocks)
-        for k, s in zip(*np.nonzero(drawn))
-    ]
-    slots = spark.createDataFrame(runs, "shard int, _source int, first bigint, slots bigint, blocks bigint")
-    slots = slots.repartition(max(1, min(len(runs), 1000))).select(
-        "shard", "_source", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("slot")
-    )
-    permuted = F.pandas_udf(_permuted, "bigint")
-    slots = slots.select("shard", "_source", "slot", permuted("slot", "blocks", "_source").alias("_block"))
-    # Slots grow with the corpus, whatever size is estimated for them, and so must not be broadcast.
-    return pieces.join(slots.hint("merge"), ["_source", "_block"]).drop("_source", "_block")
+    taken = pieces.withColumns(cut).withColumn("_place", F.explode(places("_source", "_block")))
+    return taken.select(*sized.columns, "_place.shard", "_place.slot")
 
 
 def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text", shard_slots: int = SHARD_SLOTS) -> DataFrame:
@@ -177,8 +193,9 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "sou
     sized = docs.select(
         F.col(id_column).alias("id"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("bigint").alias("size"), F.col(text).alias("text"), rest
     )
-    shares = share_out(_source_sizes(written(sized.select("source", "size"), "sizes"), "source", "size"))
-    mix = mixed_pieces(sized, shares, "id", "source", "size", "text", shard_slots=shard_slots)
+    sizes = written(sized.select("id", "source", "size"), "sizes")
+    shares = share_out(_source_sizes(sizes, "source", "size"))
+    mix = mixed_pieces(sized, shares, "id", "source", "size", "text", shard_slots=shard_slots, sizes=sizes)
     shards = len(draw_shards([s.slots for s in shares], shard_slots))
     own = [F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns]
     return mix.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.xxhash64("slot")).select(*own)
