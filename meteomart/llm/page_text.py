@@ -25,7 +25,7 @@ from meteomart.llm.common import join_unique, written
 from meteomart.llm.hosts import url_host
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var".split())
 #: Elements that never hold main text.
 APART = frozenset("aside button dialog footer head header iframe nav noscript option script select style svg template textarea title".split())
 #: Elements that are the page or its article, whatever their class says.
@@ -39,7 +39,8 @@ CONTAINERS = frozenset("article body div html main section table tbody td tr".sp
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 COMMENTS = frozenset("comment comments replies reply".split())
-#: Comments are often longer than the article; they are main text only where they outweigh all else so many times.
+ADVERTS = frozenset("ad ads advert advertisement promo sponsored".split())
+#: Comments and adverts are often longer than the article; they are main text only where they outweigh all else so many times.
 COMMENTS_OUTWEIGH = 9
 #: A text belongs to the template if at least so many different pages have it, and this share of the host's.
 TEMPLATE_PAGES = 5
@@ -55,17 +56,20 @@ class Element:
 
     ``label`` is the same on all pages of a host: the tag and the first class,
     up to its first digit. It ends in ``*`` if a name marks the element as no
-    main text, and in ``**`` if it marks comments.
+    main text, and in ``**`` if it marks comments or an advert. The header of an
+    article (``in_article``) is its headline, and so no mark.
     """
 
     __slots__ = ("tag", "label", "apart", "parts")
 
-    def __init__(self, tag: str, classes: str = "", names: str = ""):
+    def __init__(self, tag: str, classes: str = "", names: str = "", in_article: bool = False):
         words, marks = classes.lower().split(), f"{classes} {names}".lower().split()
-        self.tag, self.parts, self.apart = tag, [], tag in APART
+        headline = {"header"} if in_article else set()
+        parts = {w for n in marks for w in re.split("[-_]", n)} - headline
+        self.tag, self.parts, self.apart = tag, [], tag in APART - headline
         self.label = f"{tag}.{re.split('[0-9]', words[0])[0]}" if words else tag
-        if tag not in WHOLE and (tag == "form" or any(w in APART_WORDS for n in marks for w in re.split("[-_]", n))):
-            self.label += "**" if COMMENTS.intersection(marks) else "*"
+        if tag not in WHOLE and (tag == "form" or parts & APART_WORDS):
+            self.label += "**" if COMMENTS.intersection(marks) or ADVERTS & parts else "*"
 
     def text(self) -> str:
         """The element's own text, without that of elements in it."""
@@ -84,7 +88,7 @@ class TreeBuilder(HTMLParser):
         if tag in INLINE or tag == "html":
             return
         if tag in VOID:
-            self.open[-1].parts.append(" ")
+            self.open[-1].parts.append(Element(tag) if tag == "hr" else " ")
             return
         ends = ENDS.get(tag, {"p"})
         for k in range(len(self.open) - 1, 0, -1):
@@ -93,7 +97,7 @@ class TreeBuilder(HTMLParser):
             elif self.open[k].tag in CONTAINERS or self.open[k].tag in ("ul", "ol", "dl"):
                 break
         named = {n: v or "" for n, v in attrs}
-        new = Element(tag, named.get("class", ""), f"{named.get('id', '')} {named.get('role', '')}")
+        new = Element(tag, named.get("class", ""), f"{named.get('id', '')} {named.get('role', '')}", any(e.tag == "article" for e in self.open))
         self.open[-1].parts.append(new)
         self.open.append(new)
 
