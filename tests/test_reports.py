@@ -6,12 +6,14 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from meteomart.plans import reports, series
+from meteomart.plans import outlook, reports, series
 from meteomart.plans.sql import oracle_statements
+from meteomart.streaming import storms
 
 JOBS = [
     series.hourly_series, series.condition_transitions, series.suspect_observations,
     reports.wind_rose, reports.country_extremes, reports.temperature_spells, reports.load_delays,
+    outlook.similar_cities, outlook.temperature_map, storms.storm_warnings,
 ]
 
 
