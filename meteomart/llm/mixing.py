@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteomart.llm.common import free_name, words, written
+from meteomart.llm.common import free_name, let, words, written
 
 BLOCK_WORDS = 128
 #: Blocks in an output shard, which is one file of about 100 MB.
@@ -165,20 +165,24 @@ def mixed_pieces(
     blocks = np.array([s.blocks for s in shares], dtype=np.int64)
     ends = np.cumsum(draw_shards([s.slots for s in shares], shard_slots), axis=0)
     places = F.pandas_udf(lambda s, b: pd.Series(slots_of_blocks(s.to_numpy(), b.to_numpy(), blocks, ends)), "array<struct<shard: int, slot: bigint>>")
-    pieces = placed.select(
-        *sized.columns,
-        "_source",
-        start.alias("_start"),
-        end.alias("_stop"),
-        F.explode(F.sequence(F.floor(start / width), F.floor((end - 1) / width))).alias("_block"),
-    )
-    low, high = F.greatest("_start", F.col("_block") * width), F.least("_stop", (F.col("_block") + 1) * width)
-    cut = {size: high - low}
+
+    def piece(block: Column, spaced: Column | None = None) -> Column:
+        low, high = F.greatest(start, block * width), F.least(end, (block + 1) * width)
+        own = [] if spaced is None else [F.array_join(F.slice(spaced, (low - start + 1).cast("int"), (high - low).cast("int")), "").alias("text")]
+        return F.struct(block.alias("block"), (high - low).alias("size"), *own)
+
+    found = F.sequence(F.floor(start / width), F.floor((end - 1) / width))
     if text:
+        # A text is split once, however many pieces it has.
         spaced = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-        cut[text] = F.array_join(F.slice(spaced, (low - F.col("_start") + 1).cast("int"), (high - low).cast("int")), "")
-    taken = pieces.withColumns(cut).withColumn("_place", F.explode(places("_source", "_block")))
-    return taken.select(*sized.columns, "_place.shard", "_place.slot")
+        cut = let(spaced, lambda w: F.transform(found, lambda block: piece(block, w)))
+    else:
+        cut = F.transform(found, lambda block: piece(block))
+    others = [c for c in sized.columns if c not in (size, text)]
+    pieces = placed.select(*others, "_source", F.explode(cut).alias("_piece"))
+    taken = pieces.withColumn("_place", F.explode(places("_source", "_piece.block")))
+    own = {size: F.col("_piece.size")} | ({text: F.col("_piece.text")} if text else {})
+    return taken.select(*[own[c].alias(c) if c in own else c for c in sized.columns], "_place.shard", "_place.slot")
 
 
 def mix_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text", shard_slots: int = SHARD_SLOTS) -> DataFrame:
