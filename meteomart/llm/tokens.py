@@ -28,7 +28,7 @@ END_ID = 0
 #: A block ends with the first document that brings it to so many ids.
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker remembers, which bounds its memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 WORDS_AT_ONCE = 512
 
 
@@ -91,7 +91,7 @@ class Encoder:
         self.odd_spaces = re.compile(r" (?:\s|\Z)").search
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode words that follow a space, many in one text, and cut the ids where the words' bytes end."""
