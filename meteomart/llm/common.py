@@ -58,3 +58,14 @@ def join_unique(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     is_hot = F.coalesce(F.col(key).isin(hot_keys), F.lit(False))
     few = F.broadcast(right.where(is_hot))
     return left.where(~is_hot).join(right.where(~is_hot), key, "left").unionByName(left.where(is_hot).join(few, key, "left"))
+
+
+def join_counted(left: DataFrame, right: DataFrame, key: str, rows: str, total: int) -> DataFrame:
+    """Inner join of ``left`` with ``right``, which holds each ``key`` once and in ``rows`` how many left rows have it.
+
+    As in ``join_unique``, keys with more than one in ``HOT_SHARE`` of the
+    ``total`` left rows are broadcast, and their left rows stay where they are.
+    """
+    is_hot = F.col(rows) * HOT_SHARE > total
+    hot, others = F.broadcast(right.where(is_hot).drop(rows)), right.where(~is_hot).drop(rows)
+    return left.join(hot, key).unionByName(left.join(F.broadcast(right.where(is_hot).select(key)), key, "left_anti").join(others, key))

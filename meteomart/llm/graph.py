@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteomart.llm.common import written
+from meteomart.llm.common import join_counted, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = written(_tidy(edges), "edges")
     state = _state(edges)
     while True:
-        edges = written(_to_smallest(_to_smallest(edges, larger=True), larger=False), "edges")
+        for larger in (True, False):
+            edges = written(_to_smallest(edges, larger, edges.count()), "edges")
         before, state = state, _state(edges)
         if state == before:
             break
@@ -38,14 +39,17 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
 
 
-def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
-    """One step: ``larger`` moves a node's larger neighbours, else its smaller ones and itself."""
+def _to_smallest(edges: DataFrame, larger: bool, total: int) -> DataFrame:
+    """One step: ``larger`` moves a node's larger neighbours, else its smaller ones and itself.
+
+    ``total`` is the number of edges. One node may be the centre of most of them.
+    """
     if larger:
         both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        moved = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"), F.count("*").alias("rows"))
+        moved = join_counted(both.where("b > a"), least, "a", "rows", 2 * total).select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("rows"))
+        moved = join_counted(edges, least, "a", "rows", total).select(F.col("b").alias("a"), F.col("least").alias("b"))
         moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
     return _tidy(moved)

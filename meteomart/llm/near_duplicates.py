@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.llm.common import free_name, join_unique, written
+from meteomart.llm.common import free_name, join_counted, join_unique, written
 from meteomart.llm.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -221,8 +221,9 @@ def duplicate_groups(prints: DataFrame, id_column: str = "doc_id") -> DataFrame:
         smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")),
         "rooted",
     )
-    groups = rooted.groupBy("root").agg(F.min("component_id").alias("component_id"))
-    return join_unique(prints, written(rooted.select("fingerprint", "root").join(groups, "root"), "groups"), "fingerprint")
+    groups = rooted.groupBy("root").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    grouped = join_counted(rooted.select("fingerprint", "root"), groups, "root", "rows", rooted.count())
+    return join_unique(prints, written(grouped, "groups"), "fingerprint")
 
 
 def split_by_filter(df: DataFrame, column: str, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
