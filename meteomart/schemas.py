@@ -166,6 +166,9 @@ STG_WAITING = _struct(*[(f.name, f.dataType) for f in STG_TABLE.fields], ("fetch
 # ``solo_seq`` is the poll_seq of a line without a run, which is its own run.
 STG_REJECTED = _struct(("run_id", LONG), ("solo_seq", LONG), ("problem", STR))
 
+# Landing files that batch loads have read; a file written anew counts as another one.
+STG_FILES = _struct(("path", STR), ("modified", T.TimestampType()), ("bytes", LONG))
+
 DDS_CITIES = _struct(
     ("city_id", LONG),
     ("city_name", STR),
@@ -223,6 +226,7 @@ TABLES: dict[str, tuple[T.StructType, list[str], str | None]] = {
     "stg_polls": (STG_TABLE, [], None),
     "stg_rejected_runs": (STG_REJECTED, [], None),
     "stg_waiting": (STG_WAITING, [], None),
+    "stg_files": (STG_FILES, ["path", "modified"], None),
     "dds_cities": (DDS_CITIES, ["city_id"], None),
     "dds_conditions": (DDS_CONDITIONS, ["condition_id"], None),
     "dds_observations": (DDS_OBSERVATIONS, ["observation_id"], "utc_date"),

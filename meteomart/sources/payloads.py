@@ -21,12 +21,23 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(want)
 
 
-def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
+def landing_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """``path``, ``modified`` and ``bytes`` of all files under ``folder``, or of those whose names ``glob`` matches.
+
+    Their content isn't read.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(folder).select("path", F.col("modificationTime").alias("modified"), F.col("length").alias("bytes"))
+
+
+def read_landed_table(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A Parquet table of landed lines: poll metadata plus the JSON body."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in LANDED.fields])
+    return spark.read.format("parquet").load(path).select(*[F.col(f.name).cast(f.dataType) for f in LANDED.fields])
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+def read_payloads(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Landed JSON Lines files, one response per line.
 
     Each line carries the ``poll_seq`` field that orders the polls; the

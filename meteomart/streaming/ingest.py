@@ -2,10 +2,6 @@
 
 The warehouse tables themselves are the state: every load anti-joins against
 what is stored, so a micro-batch replayed after a failure adds nothing twice.
-Whether a run is accepted depends on all of its lines, and these may land in
-several files. So staged lines wait in a table of the warehouse until their run
-had time to land, and runs are loaded in the order in which they were fetched:
-the result doesn't depend on how the lines were cut into files and batches.
 """
 
 from __future__ import annotations
@@ -15,10 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.operators.payloads import conform, stage
-from meteomart.plans.pipeline import load_staged
-from meteomart.schemas import CONDITIONS, LANDED, STG_WAITING
-from meteomart.sources.payloads import spread
+from meteomart.plans.landing import load_whole_runs, take_in
+from meteomart.schemas import CONDITIONS, LANDED
 from meteomart.sources.tables import Warehouse
 
 
@@ -57,17 +51,6 @@ def landed_stream(
     )
 
 
-def whole_runs(lines: DataFrame, wait: timedelta) -> DataFrame:
-    """Adds ``whole``: the line's run was fetched ``wait`` or longer before the newest landing.
-
-    Lines without a run or fetch time are runs of their own.
-    """
-    now = lines.agg(F.max("landed_at")).first()[0]
-    runs = lines.where(F.col("run_id").isNotNull()).groupBy(F.col("run_id").alias("_run")).agg(F.max("fetched_at").alias("_fetched"))
-    due = F.coalesce(F.col("_fetched") <= F.lit(now) - F.lit(wait), F.lit(True)) if now else F.lit(True)
-    return lines.join(runs, F.col("run_id") == F.col("_run"), "left").withColumn("whole", due).drop("_run", "_fetched")
-
-
 def ingest_stream(
     spark: SparkSession,
     source: str,
@@ -94,16 +77,8 @@ def ingest_stream(
     wh = Warehouse(spark, root)
     wh.init_tables()
 
-    def load_whole(lines: DataFrame, wait: timedelta) -> None:
-        judged = whole_runs(lines, wait)
-        due = judged.where("whole")
-        if due.limit(1).count():
-            load_staged(wh, due, on_invalid, report=False)
-            wh.replace(judged.where(~F.col("whole")), "stg_waiting")
-
     def load(batch: DataFrame, number: int) -> None:
-        wh.replace(wh.read("stg_waiting").unionByName(conform(stage(spread(batch), conditions=conditions), STG_WAITING)), "stg_waiting")
-        load_whole(wh.read("stg_waiting"), wait)
+        take_in(wh, batch, wait, on_invalid, conditions)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -111,5 +86,5 @@ def ingest_stream(
     if available_now:
         query.awaitTermination()
         if finish:
-            load_whole(wh.read("stg_waiting"), timedelta(0))
+            load_whole_runs(wh, timedelta(0), on_invalid)
     return query

@@ -8,6 +8,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+from meteomart.plans.landing import ingest_folder
 from meteomart.plans.pipeline import ingest
 from meteomart.schemas import DDS_OBSERVATIONS, LANDED, TABLES
 from meteomart.sources import tables
@@ -78,8 +79,8 @@ def test_dimension_versions_are_read_newest_committed(spark, tmp_root):
     assert wh.versions("dds_cities") == ["v000001", "v000002"]
 
 
-def test_runs_split_over_files_are_judged_whole(spark, tmp_root):
-    """Made-up runs of three cities; one has an invalid line, one fetches a city twice, and files cut all of them."""
+def _split_runs():
+    """Made-up runs of three cities; one has an invalid line, one fetches a city twice, and most land in pieces."""
     start = datetime(2024, 1, 15)
     lines = []
     for run in range(6):
@@ -92,10 +93,17 @@ def test_runs_split_over_files_are_judged_whole(spark, tmp_root):
             fetched = start + timedelta(hours=run, seconds=20 * k)
             # The last line of each run lands after the next run's first lines.
             lines.append((run * 3 + k, run, fetched, fetched + timedelta(minutes=90 if k == 2 else 1), None, None, 200, json.dumps(own)))
-    table = spark.createDataFrame(lines, LANDED)
+    return lines
+
+
+HISTORY = ("dds_cities", "dds_conditions", "dds_observations")
+
+
+def test_runs_split_over_files_are_judged_whole(spark, tmp_root):
+    lines = _split_runs()
     whole = tempfile.mkdtemp(prefix="meteomart-test-")
-    ingest(spark, table, whole)
-    want = {name: rows(Warehouse(spark, whole), name) for name in ("dds_cities", "dds_conditions", "dds_observations")}
+    ingest(spark, spark.createDataFrame(lines, LANDED), whole)
+    want = {name: rows(Warehouse(spark, whole), name) for name in HISTORY}
     assert len(want["dds_observations"]) == 6
     by_landing = sorted(lines, key=lambda r: r[3])
     for size in (1, 4, 7):
@@ -110,6 +118,31 @@ def test_runs_split_over_files_are_judged_whole(spark, tmp_root):
         assert {name: rows(Warehouse(spark, root), name) for name in want} == want
 
 
+def test_batch_loads_of_a_growing_folder_read_each_file_once(spark, tmp_root):
+    lines = _split_runs()
+    whole, folder = tempfile.mkdtemp(prefix="meteomart-test-"), tempfile.mkdtemp(prefix="meteomart-test-landing-")
+    ingest(spark, spark.createDataFrame(lines, LANDED), whole)
+    by_landing = sorted(lines, key=lambda r: r[3])
+    load = lambda finish: ingest_folder(spark, folder, tmp_root, glob="*.parquet", wait=timedelta(hours=2), finish=finish)
+    for n, part in enumerate([by_landing[:10], by_landing[10:]]):
+        spark.createDataFrame(part, LANDED).coalesce(1).write.parquet(f"{folder}/{n}")
+        assert load(finish=n == 1) == 1
+    assert load(finish=True) == 0
+    assert {name: rows(Warehouse(spark, tmp_root), name) for name in HISTORY} == {name: rows(Warehouse(spark, whole), name) for name in HISTORY}
+
+
+def test_a_file_read_again_after_a_failure_adds_nothing_twice(spark, tmp_root):
+    folder = tempfile.mkdtemp(prefix="meteomart-test-jsonl-")
+    _write_jsonl(folder, list(enumerate(hand_polls(), start=1)))
+    files = ingest_folder(spark, folder, tmp_root, fmt="jsonl")
+    wh = Warehouse(spark, tmp_root)
+    want = {name: rows(wh, name) for name in ("dds_cities", "dds_conditions", "dds_observations")}
+    assert files > 0 and len(want["dds_observations"]) > 0
+    wh.reset(["stg_files"])
+    assert ingest_folder(spark, folder, tmp_root, fmt="jsonl") == files
+    assert {name: rows(wh, name) for name in want} == want
+
+
 def test_a_reset_history_is_read_as_empty_and_refilled(spark, tmp_root):
     wh = Warehouse(spark, tmp_root)
     row = {f.name: None for f in DDS_OBSERVATIONS.fields}
