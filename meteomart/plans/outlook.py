@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from meteomart.session import scratch_root
 #: Days on which two cities must both have a mean to be compared, and how many like cities are named.
 COMMON_DAYS = 10
 LIKE_CITIES = 3
+#: About how many cities are compared at once with as many others.
+BLOCK = 1000
 ZONES = 5
 CLIMATE = {"mean_temperature": "temperature", "mean_humidity": "humidity", "mean_wind_speed": "wind_speed"}
 EARTH_KM = 6371.0
@@ -35,22 +39,87 @@ def day_means(rows: DataFrame, day: Column) -> DataFrame:
     return known.groupBy("city_id", "day").agg(mean("temperature").alias("mean"))
 
 
+def correlations_of_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Correlation of each row of ``a`` with the same row of ``b`` over the days that both have; minus infinity where one never changes."""
+    both = ~np.isnan(a) & ~np.isnan(b)
+    first, row = both.argmax(axis=1), np.arange(len(a))
+
+    def from_mean(means: np.ndarray) -> np.ndarray:
+        # Taking off a value of the row first leaves exactly 0 where all are equal.
+        off = np.where(both, means - means[row, first][:, None], 0.0)
+        return np.where(both, off - (off.sum(axis=1) / both.sum(axis=1))[:, None], 0.0)
+
+    x, y = from_mean(a), from_mean(b)
+    spread = np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1))
+    return np.where(spread > 0, (x * y).sum(axis=1) / np.where(spread > 0, spread, 1.0), -np.inf)
+
+
+def correlations(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Correlation of each row of ``a`` with each row of ``b`` over the days that both have, and how many these are.
+
+    Missing means are NaN. Pairs that can't be compared get minus infinity.
+    """
+    has_x, has_y = ((~np.isnan(m)).astype(float) for m in (a, b))
+    x, y = (np.nan_to_num(m - np.nanmean(m, axis=1, keepdims=True)) for m in (a, b))
+    days = has_x @ has_y.T
+    enough, n = days >= COMMON_DAYS, np.maximum(days, 1)
+    sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T
+    spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
+    # Where the mean of the common days is far from that of all, these sums lose digits.
+    sure = enough & (spread_x > 0.1 * squares_x) & (spread_y > 0.1 * squares_y)
+    spread = np.sqrt(np.where(sure, spread_x, 1.0)) * np.sqrt(np.where(sure, spread_y, 1.0))
+    r = np.where(sure, (x @ y.T - sum_x * sum_y / n) / spread, -np.inf)
+    i, j = np.nonzero(enough & ~sure)
+    for at in range(0, len(i), BLOCK):
+        p, q = i[at : at + BLOCK], j[at : at + BLOCK]
+        r[p, q] = correlations_of_pairs(a[p], b[q])
+    return r, days.astype(np.int64)
+
+
+def likest_of_blocks(key: tuple[int, int], cities: pd.DataFrame) -> pd.DataFrame:
+    """The ``LIKE_CITIES`` likest cities of each city of two blocks in the other one; within one block, those before it and those after it."""
+    cities = cities.sort_values("city_id")
+    dates = np.unique(np.concatenate(cities["dates"].to_numpy()))
+    means = np.full((len(cities), len(dates)), np.nan)
+    for row, found, values in zip(means, cities["dates"], cities["means"]):
+        row[np.searchsorted(dates, found)] = values
+    (a, rows), (b, others) = ((cities["city_id"].to_numpy()[at], means[at]) for at in (cities["block"].to_numpy() == k for k in key))
+    r, days = correlations(rows, others)
+    if key[0] == key[1]:
+        r[np.tril_indices(len(a))] = -np.inf
+    r, likest = np.round(r, 12), []
+    for ids, other_ids, left, common in ((a, b, r.copy(), days), (b, a, r.T.copy(), days.T)):
+        city = np.arange(len(ids))
+        for _ in range(LIKE_CITIES if left.size else 0):
+            best = left.argmax(axis=1)  # of equal ones the first, which has the lowest id
+            likest.append(pd.DataFrame({"city_id": ids, "similar_city_id": other_ids[best], "correlation": left[city, best], "days": common[city, best]}))
+            left[city, best] = -np.inf
+    likest = pd.concat(likest) if likest else pd.DataFrame({"city_id": a[:0], "similar_city_id": a[:0], "correlation": 0.0, "days": 0})
+    return likest[likest["correlation"] > -np.inf]
+
+
 def like_cities(days: DataFrame) -> DataFrame:
     """For each city the ``LIKE_CITIES`` whose day means correlate most with its own.
 
-    Correlations are rounded to 12 places, as the order of adding up changes those
-    behind them and would decide ties.
+    Every two cities are compared, but no row is made for a pair: cities are
+    dealt into blocks, each two blocks meet in one group, and only the likest
+    cities leave it. Correlations are rounded to 12 places, as the order of adding
+    up changes those behind them and would decide ties.
     """
-    a, b = (days.select("day", F.col("city_id").alias(f"city_{n}"), F.col("mean").alias(f"mean_{n}")) for n in "ab")
-    varies = lambda name: F.min(name) < F.max(name)
-    pairs = a.join(b, "day").where("city_a < city_b").groupBy("city_a", "city_b").agg(
-        F.count("*").alias("days"), F.corr("mean_a", "mean_b").alias("r"), (varies("mean_a") & varies("mean_b")).alias("varied")
-    )
-    pairs = pairs.where(F.col("varied") & (F.col("days") >= COMMON_DAYS)).withColumn("correlation", F.round("r", 12))
-    sides = F.explode(F.array(*[F.struct(F.col(x).alias("city_id"), F.col(y).alias("similar_city_id")) for x, y in (("city_a", "city_b"), ("city_b", "city_a"))]))
-    both = pairs.select(sides.alias("side"), "correlation", "days").select("side.*", "correlation", "days")
+    spark = days.sparkSession
+    listed = days.groupBy("city_id").agg(F.collect_list(F.struct(F.unix_date("day").alias("date"), "mean")).alias("days"))
+    listed = listed.where(F.size("days") >= COMMON_DAYS).select("city_id", F.col("days.date").alias("dates"), F.col("days.mean").alias("means"))
+    path = scratch_root(spark, "days-of-cities")
+    listed.write.parquet(path)
+    cities = spark.read.schema(listed.schema).parquet(path)
+    blocks = cities.count() // BLOCK + 1
+    dealt = cities.withColumn("block", F.pmod(F.xxhash64("city_id"), F.lit(blocks)).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    groups = met.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    kind = days.schema["city_id"].dataType.simpleString()
+    likest = groups.applyInPandas(likest_of_blocks, f"city_id {kind}, similar_city_id {kind}, correlation double, days bigint")
     rank = F.row_number().over(Window.partitionBy("city_id").orderBy(F.desc("correlation"), "similar_city_id"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= LIKE_CITIES).select("city_id", "rank", "similar_city_id", "correlation", "days")
+    return likest.withColumn("rank", rank).where(F.col("rank") <= LIKE_CITIES).select("city_id", "rank", "similar_city_id", "correlation", "days")
 
 
 def settled_centres(points: DataFrame, names: list[str], zones: int) -> list[tuple[float, ...]]:

@@ -1,6 +1,7 @@
 """Climate zones are settled, forecasts beat repeating the last day and know nothing of the future, and storms hold however rows arrive."""
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -31,6 +32,47 @@ def test_equal_and_missing_climates(spark):
     assert outlook.zones_of_cities(spark.createDataFrame([], rows)).count() == 0
 
 
+def test_like_cities_are_the_same_in_any_blocks(spark, monkeypatch):
+    numbers = np.random.default_rng(3)
+    means = numbers.normal(10, 5, (40, 30)) + 3 * np.sin(np.arange(30))
+    means[numbers.random(means.shape) < 0.3] = np.nan
+    means[4] = means[17] = means[31]  # ties
+    means[7] = 5.1  # never changes
+    means[8, 12:] = 7.3  # changes only on days that some others lack
+    means[9, 5] = 1e6
+    means[10, 9:] = np.nan  # too few days
+    rows = [(k, date(2024, 2, 1) + timedelta(d), float(v)) for (k, d), v in np.ndenumerate(means) if not np.isnan(v)]
+    want = []
+    for a, one in enumerate(means):
+        like = []
+        for b, other in enumerate(means):
+            both = ~np.isnan(one) & ~np.isnan(other)
+            if a != b and both.sum() >= 10 and np.ptp(one[both]) > 0 and np.ptp(other[both]) > 0:
+                like.append((-round(np.corrcoef(one[both], other[both])[0, 1], 9), b, both.sum()))
+        want += [(a, k + 1, b, -r, n) for k, (r, b, n) in enumerate(sorted(like)[:3])]
+    days = spark.createDataFrame(rows, "city_id bigint, day date, mean double")
+    for block in (7, 1000):
+        monkeypatch.setattr(outlook, "BLOCK", block)
+        got = outlook.like_cities(days).collect()
+        assert sorted((r.city_id, r.rank, r.similar_city_id, round(r.correlation, 9), r.days) for r in got) == want
+    assert outlook.like_cities(days.limit(0)).count() == 0
+
+
+def test_comparing_cities_moves_no_row_for_each_pair(spark):
+    def shuffled() -> dict[str, int]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(k).getPath(): files.apply(k).length() for k in range(files.size())}
+
+    numbers = np.random.default_rng(4).normal(size=(400, 40))
+    rows = [(k, date(2024, 2, 1) + timedelta(d), float(v)) for (k, d), v in np.ndenumerate(numbers)]
+    days = spark.createDataFrame(rows, "city_id bigint, day date, mean double")
+    before = shuffled()
+    assert outlook.like_cities(days).count() == 3 * 400
+    moved = sum(size for path, size in shuffled().items() if path not in before)
+    pairs = math.comb(400, 2)
+    assert 0 < moved < 16 * pairs
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_forecasts_beat_the_last_day(spark, data_dir, scale):
     facts = spark.read.parquet(f"{data_dir}/{scale}/logged_facts.parquet")
